@@ -70,6 +70,8 @@ def session_metrics(ev: DataFrame, rules: Rules = WAREHOUSE) -> DataFrame:
         F.sum(pv.cast("long")).over(by_topic).alias("_topic_views"),
     )
     name = F.col("event_name")
+    engaged = F.greatest(F.coalesce(F.col("engagement_time_msec"), F.lit(0)), F.lit(0))
+    page_type = F.lower(F.trim(F.col("page_type")))
 
     def count_name(n: str) -> Column:
         return F.count_if(name == n)
@@ -95,8 +97,14 @@ def session_metrics(ev: DataFrame, rules: Rules = WAREHOUSE) -> DataFrame:
         count_name("dead_click").alias("dead_clicks"),
         count_name("form_error").alias("form_errors"),
         count_name("high_layout_shift").alias("high_layout_shifts"),
-        count_name("cta_click").alias("_cta_clicks"),
-        count_name("booking_click").alias("_booking_clicks"),
+        count_name("cta_click").alias("cta_clicks"),
+        count_name("booking_click").alias("booking_clicks"),
+        F.array_sort(F.collect_set("event_name")).alias("event_names"),
+        F.min(F.when(name.isin("form_start", "form_submit", "booking_click"), F.col("event_time")))
+         .alias("first_high_intent_time"),
+        F.sum(engaged).alias("engaged_msec"),
+        *[F.sum(F.when(page_type.isin(*types), engaged).otherwise(F.lit(0))).alias(f"_family_msec_{i}")
+          for i, (_, types, _) in enumerate(rules.subtypes)],
     ).filter(F.col("total_page_views") > 0)
     return agg.select(
         "*",
