@@ -154,3 +154,37 @@ def temporal_context(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
 
 def friction_flag(rules: Rules = VISITOR) -> Column:
     return has_friction(rules)
+
+
+def classify_scores(scores: DataFrame, rules: Rules = VISITOR) -> DataFrame:
+    """Classify rows holding only the four scores, with proxy evidence for confidence.
+
+    State by the priority rules (no temporal state, not converted), else best
+    fit. Confidence uses proxies: signal count from how many of b>0, d>0, p>0,
+    c>0, p>=4, p>=8 hold; a form start at p>=4 or a submit at p>=6 gives strength
+    2 and a CTA at p>0 strength 1; seconds are 20 x depth and pages are breadth.
+    The thin-evidence cap is off.
+    """
+    from trailsight.operators.actions import action_columns
+
+    b, d, p, c = (F.col(x) for x in ("breadth_score", "depth_score", "progression_score", "clustering_score"))
+    staged = scores.withColumns({
+        "converted_before": F.lit(False),
+        "_early_state": F.lit(None).cast("string"),
+        "rage_clicks": F.lit(0), "dead_clicks": F.lit(0), "form_errors": F.lit(0), "high_layout_shifts": F.lit(0),
+    })
+    staged = visitor_states(staged, rules)
+    n = ((b > 0).cast("int") + (d > 0).cast("int") + (p > 0).cast("int") + (c > 0).cast("int")
+         + (p >= 4).cast("int") + (p >= 8).cast("int"))
+    proxies = staged.withColumns({
+        "engagement_time_seconds": (d * 20).cast("double"),
+        "unique_pages": b,
+        "sessions_7d": F.lit(0), "sessions_30d": F.lit(0), "trend_direction": F.lit("insufficient"),
+    })
+    strength = F.when(p >= 4, 2).when(p > 0, 1).otherwise(0)
+    out = with_visitor_confidence(proxies, rules, names=n, strength=strength, thin_cap=False)
+    acts = action_columns(rules)
+    return out.select(
+        b.alias("breadth"), d.alias("depth"), p.alias("progression"), c.alias("clustering"), "state",
+        "confidence_score", "confidence_band", acts["permitted"].alias("permitted"),
+        acts["automated"].alias("automated"))

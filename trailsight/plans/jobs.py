@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailsight.operators import actions as act
@@ -339,3 +339,228 @@ def audit_state_sanity(spark, data_dir):
 
 def audit_event_quality(spark, data_dir):
     return audits.event_quality(Site(spark, data_dir).window_hits())
+
+
+# --- friction --------------------------------------------------------------------------------------------------
+
+from trailsight.operators import friction as fr  # noqa: E402
+from trailsight.operators import draft_taxonomy as draft  # noqa: E402
+from trailsight.operators import percentiles as pctl  # noqa: E402
+from trailsight.operators import traffic  # noqa: E402
+from trailsight.plans import monitoring as mon  # noqa: E402
+from trailsight.sources import sitemaps as smap  # noqa: E402
+
+
+def _interactions(spark, data_dir):
+    return fr.read_interactions(spark, f"{data_dir.rstrip('/')}/interactions.parquet")
+
+
+def click_elements(spark, data_dir):
+    return fr.element_metadata(_interactions(spark, data_dir))
+
+
+def detect_rage_clicks(spark, data_dir):
+    return fr.rage_clicks(_interactions(spark, data_dir)).select(*fr.BASE, "selector", "click_count")
+
+
+def detect_dead_clicks(spark, data_dir):
+    return fr.dead_clicks(_interactions(spark, data_dir)).select(*fr.BASE, "selector", "emitted_at")
+
+
+def detect_form_errors(spark, data_dir):
+    return fr.form_errors(_interactions(spark, data_dir))
+
+
+def detect_layout_shifts(spark, data_dir):
+    return fr.layout_shifts(_interactions(spark, data_dir))
+
+
+def build_friction_events(spark, data_dir):
+    """All friction detections as one table, written for merging with hits."""
+    s = Site(spark, data_dir)
+    return _write_read(fr.friction_events(_interactions(spark, data_dir)), s.out("friction_events"))
+
+
+# --- taxonomy sources ------------------------------------------------------------------------------------------
+
+def stored_sitemap_urls(spark, data_dir):
+    return smap.sitemap_urls(Site(spark, data_dir).table("sitemaps"))
+
+
+def draft_register(spark, data_dir):
+    return draft.draft_taxonomy(smap.sitemap_urls(Site(spark, data_dir).table("sitemaps")))
+
+
+def draft_register_summary(spark, data_dir):
+    return draft.draft_taxonomy_summary(draft_register(spark, data_dir))
+
+
+def bootstrap_taxonomy(spark, data_dir, out_dir: str | None = None):
+    """Stored sitemaps to a draft register (CSV and JSON) and its summary, for analyst review."""
+    s = Site(spark, data_dir)
+    out_dir = out_dir or s.out("taxonomy_bootstrap")
+    rows = draft.draft_taxonomy(smap.sitemap_urls(s.table("sitemaps")))
+    written = _write_read(rows, f"{out_dir}/draft_register.parquet")
+    ordered = written.orderBy(F.col("needs_review").desc(), "page_type", "path")
+    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/draft_register.csv")
+    ordered.coalesce(1).write.mode("overwrite").json(f"{out_dir}/draft_register.json")
+    draft.draft_taxonomy_summary(written).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    return ordered
+
+
+def crawled_page_metadata(spark, data_dir):
+    return smap.page_metadata(Site(spark, data_dir).table("site_pages"))
+
+
+# --- eligibility and traffic sources -------------------------------------------------------------------------
+
+def eligible(spark, data_dir):
+    s = Site(spark, data_dir)
+    return traffic.eligible_events(s.events(), s.table("exclusions")).select(*hitsrc.FLAT_COLUMNS)
+
+
+def landing_sources(spark, data_dir):
+    return traffic.traffic_sources(Site(spark, data_dir).events())
+
+
+# --- percentiles and score-only classification ----------------------------------------------------------------
+
+def bounds_exact(spark, data_dir):
+    return pctl.percentile_bounds(Site(spark, data_dir).signals())
+
+
+def bounds_approx(spark, data_dir):
+    return pctl.percentile_bounds(Site(spark, data_dir).signals(), approx=True)
+
+
+def scores_by_percentile(spark, data_dir):
+    sig = Site(spark, data_dir).signals()
+    return pctl.percentile_scores(sig, pctl.percentile_bounds(sig).filter(F.col("segment") == "all"))
+
+
+def classify_score_tuples(spark, data_dir):
+    tuples = Site(spark, data_dir).signals().select(
+        "breadth_score", "depth_score", "progression_score", "clustering_score").distinct()
+    return visitor.classify_scores(tuples, VISITOR)
+
+
+def filled_prescriptions(spark, data_dir):
+    """Each session's action plan with its state template filled from session and state context."""
+    s = Site(spark, data_dir)
+    ev = s.evaluated()
+    plans_ = act.action_plans(ev, VISITOR)
+    landing = landing_paths(s.resolved(VISITOR))
+    ctx = state_context(plans_.join(landing, ["user_pseudo_id", "session_id"], "left"))
+    out = act.prescriptions(plans_, ctx, VISITOR)
+    return out.select("user_pseudo_id", "session_id", "state", "confidence_band", "action_type", "permitted",
+                      "prescription")
+
+
+def landing_paths(resolved: DataFrame) -> DataFrame:
+    """Path of each session's first page view (ties by URL)."""
+    pv = resolved.filter((F.col("event_name") == "page_view") & F.col("user_pseudo_id").isNotNull()
+                         & F.col("session_id").isNotNull())
+    return pv.groupBy("user_pseudo_id", "session_id").agg(
+        F.min(F.struct("event_time", "path"))["path"].alias("landing_path"))
+
+
+def state_context(sessions: DataFrame) -> DataFrame:
+    """Per-state template values: session count, top source, top landing page, top blocked page."""
+    def top(df, item, name):
+        g = df.filter(F.col(item).isNotNull()).groupBy("state", item).count()
+        w = Window.partitionBy("state").orderBy(F.col("count").desc(), F.col(item))
+        return g.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("state", F.col(item).alias(name))
+
+    base = sessions.groupBy("state").agg(F.count(F.lit(1)).alias("sessionCount"))
+    blocked = sessions.filter(F.col("form_starts") > F.col("form_submits"))
+    out = base.join(top(sessions, "traffic_source_group", "topSource"), "state", "left") \
+        .join(top(sessions, "landing_path", "topLandingPage"), "state", "left") \
+        .join(top(blocked, "landing_path", "topBlockedPage"), "state", "left") \
+        .join(blocked.groupBy("state").agg(F.count(F.lit(1)).alias("blockedCount")), "state", "left")
+    return out
+
+
+# --- monitoring ------------------------------------------------------------------------------------------------
+
+def alerts_states(spark, data_dir):
+    return mon.state_alerts(Site(spark, data_dir).classified())
+
+
+def alerts_hesitant_dropoff(spark, data_dir):
+    return mon.hesitant_dropoff(Site(spark, data_dir).classified(), DEFAULT_AS_OF)
+
+
+def alerts_transitions(spark, data_dir):
+    s = Site(spark, data_dir)
+    sig = s.signals()
+    cls = classify.classified_sessions(sig)
+    ctx = visitor.temporal_context(sig, VISITOR).select("user_pseudo_id", "session_id", "temporal_state")
+    pit = cls.join(ctx, ["user_pseudo_id", "session_id"], "left").withColumn(
+        "pit_state", F.coalesce(F.col("temporal_state"), F.col("state")))
+    return mon.transition_alerts(pit, temporal.temporal_analysis(cls, s.as_of))
+
+
+def alerts_sources(spark, data_dir):
+    return mon.source_alerts(Site(spark, data_dir).combined())
+
+
+def alerts_taxonomy(spark, data_dir):
+    s = Site(spark, data_dir)
+    health = audits.taxonomy_health(s.events(extra=False))
+    return mon.taxonomy_alerts(health, s.table("taxonomy_register"), s.window_hits(), s.as_of)
+
+
+def intervention_effectiveness(spark, data_dir):
+    s = Site(spark, data_dir)
+    return mon.action_effectiveness(s.table("action_log"), s.table("validation_log"))
+
+
+def hotspots(spark, data_dir):
+    s = Site(spark, data_dir)
+    cls = s.classified()
+    landing = landing_paths(s.resolved())
+    return mon.friction_hotspots(cls, landing, fr.friction_events(_interactions(spark, data_dir)))
+
+
+def readiness(spark, data_dir):
+    return mon.automation_readiness(Site(spark, data_dir).classified())
+
+
+# A proposed rule change used by the default guardrail run: treat 6-8 pages with low type
+# diversity as broad browsing (breadth 9) instead of moderate (breadth 5).
+PROPOSED_RULES = WAREHOUSE.with_(breadth_low_diversity_score=9)
+
+
+def guardrails(spark, data_dir, proposed: Rules = PROPOSED_RULES):
+    """Re-score the recorded window under current and proposed rules; check the four criteria."""
+    s = Site(spark, data_dir)
+    resolved = s.resolved()
+    sess = scoring.session_metrics(scoring.event_weights(resolved, WAREHOUSE), WAREHOUSE)
+
+    def classified_under(rules: Rules) -> DataFrame:
+        scored = scoring.score_sessions(sess, rules)
+        cls = classify.classified_sessions(scored.select(*scoring.SIGNAL_COLUMNS), rules)
+        return cls.select("user_pseudo_id", "session_id", "state", F.col("lifecycle_phase").alias("phase"),
+                          "confidence_band", (F.col("conversions") > 0).alias("converted"))
+
+    return mon.guardrail_checks(classified_under(WAREHOUSE), classified_under(proposed))
+
+
+def rollback_watch(spark, data_dir, changed_at: str = "2026-03-15"):
+    """Daily rollback checks after a rule change on ``changed_at``."""
+    s = Site(spark, data_dir)
+    cls = s.classified()
+    per_state = cls.groupBy("session_date", "state").count().groupBy("session_date").agg(
+        F.max("count").alias("max_state_sessions"))
+    daily = cls.groupBy("session_date").agg(F.count(F.lit(1)).alias("sessions"),
+                                            F.count_if(F.col("conversions") > 0).alias("conversions"))
+    reviews = s.table("validation_log").distinct().groupBy(F.to_date("reviewed_at").alias("session_date")).agg(
+        F.count_if(F.col("correct").isNotNull()).alias("reviews"),
+        F.count_if(F.col("correct") == False).alias("review_errors"))  # noqa: E712
+    acted = s.table("action_log").distinct().filter(F.col("acted_at").isNotNull()).groupBy(
+        F.to_date("acted_at").alias("session_date")).agg(
+        F.count_if(F.col("improved").isNotNull()).alias("acted"),
+        F.count_if(F.col("improved") == True).alias("improved"))  # noqa: E712
+    d = daily.join(per_state, "session_date").join(reviews, "session_date", "left").join(acted, "session_date", "left")
+    d = d.na.fill(0, ["reviews", "review_errors", "acted", "improved"]).withColumnRenamed("session_date", "day")
+    return mon.rollback_checks(d, changed_at)
