@@ -564,3 +564,95 @@ def rollback_watch(spark, data_dir, changed_at: str = "2026-03-15"):
     d = daily.join(per_state, "session_date").join(reviews, "session_date", "left").join(acted, "session_date", "left")
     d = d.na.fill(0, ["reviews", "review_errors", "acted", "improved"]).withColumnRenamed("session_date", "day")
     return mon.rollback_checks(d, changed_at)
+
+
+# --- full and incremental builds -------------------------------------------------------------------------------
+
+from trailsight.plans import incremental as inc  # noqa: E402
+
+INCREMENTAL_DAY = "2026-03-31"
+REPORT_VIEWS = {
+    "state_distribution": reports.state_distribution,
+    "conversion_by_state": reports.conversion_by_state,
+    "state_transitions": reports.state_transitions,
+    "source_quality": reports.source_quality,
+    "confidence_distribution": reports.confidence_distribution,
+    "problem_view": reports.problem_view,
+    "kpi_scorecards": reports.kpi_scorecards,
+}
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Full run: the three tables written in order, then the combined view and the reports.
+
+    Each table is written before the next is computed from it. The taxonomy audit
+    runs last and its failure never stops the build.
+    """
+    s = Site(spark, data_dir, as_of=as_of)
+    out_dir = out_dir or s.out("warehouse")
+    sig = _write_read(s.signals(), f"{out_dir}/signal_scores", "session_date")
+    cls = _write_read(classify.classified_sessions(sig), f"{out_dir}/classified_sessions", "session_date")
+    tmp_path = f"{out_dir}/temporal_analysis"
+    inc.write_temporal_table(temporal.temporal_analysis(cls, as_of), tmp_path)
+    users = spark.read.parquet(tmp_path).drop("user_bucket")
+    comb = reports.combined_sessions(cls, users, keep_scores=True)
+    comb.createOrReplaceTempView("combined_sessions")
+    for name, fn in REPORT_VIEWS.items():
+        fn(comb).createOrReplaceTempView(name)
+    audits.taxonomy_health(s.events(extra=False)).createOrReplaceTempView("taxonomy_health")
+    try:
+        run_taxonomy_audit(spark, data_dir, f"{out_dir}/taxonomy_audit")
+    except Exception:
+        pass
+    return comb.select(*reports.COMBINED_COLUMNS)
+
+
+def _base_tables(spark, data_dir, out_dir, as_of):
+    """Tables of a full build for ``as_of``, in the layout the daily upserts maintain."""
+    s = Site(spark, data_dir, as_of=as_of)
+    tables = {name: f"{out_dir}/{name}" for name in ("signal_scores", "classified_sessions", "temporal_analysis")}
+    sig = _write_read(s.signals(), tables["signal_scores"], "session_date")
+    cls = _write_read(classify.classified_sessions(sig), tables["classified_sessions"], "session_date")
+    inc.write_temporal_table(temporal.temporal_analysis(cls, as_of), tables["temporal_analysis"])
+    return s, tables
+
+
+def _previous_day(day: str) -> str:
+    return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+
+
+def incremental_signal_scores(spark, data_dir):
+    """Upsert one day's shard into a signal table built the day before; the touched sessions."""
+    out = run_dir(spark, "incremental")
+    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
+    rescored, _ = inc.upsert_signal_scores(spark, s.raw_hits(), s.register(), tables["signal_scores"],
+                                           INCREMENTAL_DAY, f"{out}/state")
+    return rescored.select("user_pseudo_id", "session_id", "session_date", "breadth_score", "depth_score",
+                           "progression_score", "clustering_score")
+
+
+def incremental_classified(spark, data_dir):
+    out = run_dir(spark, "incremental")
+    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
+    _, keys = inc.upsert_signal_scores(spark, s.raw_hits(), s.register(), tables["signal_scores"], INCREMENTAL_DAY,
+                                       f"{out}/state")
+    fresh = inc.upsert_classified(spark, tables["signal_scores"], tables["classified_sessions"], keys, f"{out}/state")
+    return fresh.select("user_pseudo_id", "session_id", "state", "lifecycle_phase", "confidence_score",
+                        "confidence_band")
+
+
+def incremental_temporal(spark, data_dir):
+    out = run_dir(spark, "incremental")
+    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
+    rows = inc.daily_incremental(spark, s.raw_hits(), s.register(), tables, INCREMENTAL_DAY, f"{out}/state")
+    return rows.select("user_pseudo_id", "total_sessions", "days_since_last_session", "trend_direction",
+                       "temporal_state", "temporal_lifecycle_phase", "velocity", "temporal_confidence_bonus")
+
+
+def incremental_day(spark, data_dir):
+    """The whole daily job for one new shard; touched users' temporal rows."""
+    out = run_dir(spark, "incremental")
+    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
+    rows = inc.daily_incremental(spark, s.raw_hits(), s.register(), tables, INCREMENTAL_DAY, f"{out}/state")
+    return rows.select("user_pseudo_id", "total_sessions", "temporal_state", "velocity")
