@@ -42,6 +42,8 @@ class Site:
     def __post_init__(self):
         apply_engine_conf(self.spark)
         self.data_dir = self.data_dir.rstrip("/")
+        self._memo: dict[str, DataFrame] = {}
+        self.out_root = run_dir(self.spark, "job")
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -59,33 +61,53 @@ class Site:
         return hitsrc.flatten_hits(self.window_hits(), extra=extra)
 
     def register(self) -> DataFrame:
-        return regsrc.load_register(self.spark, regsrc.read_register(self.spark, self.path("taxonomy_register")))
+        """The normalised register, loaded once per job and kept in memory (a small, fixed table)."""
+        if "register" not in self._memo:
+            reg = regsrc.load_register(self.spark, regsrc.read_register(self.spark, self.path("taxonomy_register")))
+            self._memo["register"] = reg.cache()
+        return self._memo["register"]
 
     def resolved(self, rules: Rules = WAREHOUSE, events: DataFrame | None = None) -> DataFrame:
         ev = self.events() if events is None else events
         return taxonomy.resolve_taxonomy(ev, self.register(), rules)
 
+    def materialized(self, name: str, build, partition_by: str | None = None) -> DataFrame:
+        """Write an intermediate table once per job under the run folder and read it back.
+
+        Later steps that use it several times (reports, snapshots) then read the
+        table instead of recomputing the event pipeline, and its lineage is cut.
+        """
+        if name not in self._memo:
+            self._memo[name] = _write_read(build(), f"{self.out_root}/{name}", partition_by)
+        return self._memo[name]
+
     def signals(self, rules: Rules = WAREHOUSE) -> DataFrame:
-        return scoring.signal_scores(self.resolved(rules), rules)
+        if rules is not WAREHOUSE:
+            return scoring.signal_scores(self.resolved(rules), rules)
+        return self.materialized("signal_scores", lambda: scoring.signal_scores(self.resolved(rules), rules),
+                                 "session_date")
 
     def classified(self) -> DataFrame:
-        return classify.classified_sessions(self.signals())
+        return self.materialized("classified_sessions", lambda: classify.classified_sessions(self.signals()),
+                                 "session_date")
 
     def temporal(self, classified: DataFrame | None = None) -> DataFrame:
         c = self.classified() if classified is None else classified
         return temporal.temporal_analysis(c, self.as_of)
 
     def combined(self, keep_scores: bool = True) -> DataFrame:
-        sig = self.signals()
-        cls = classify.classified_sessions(sig)
-        comb = reports.combined_sessions(cls, temporal.temporal_analysis(cls, self.as_of), keep_scores=True)
+        cls = self.classified()
+        users = self.materialized("temporal_analysis", lambda: temporal.temporal_analysis(cls, self.as_of))
+        comb = reports.combined_sessions(cls, users, keep_scores=True)
         return comb if keep_scores else comb.select(*reports.COMBINED_COLUMNS)
 
     def visitor_sessions(self) -> DataFrame:
-        return visitor.visitor_sessions(self.resolved(VISITOR), VISITOR)
+        return self.materialized("visitor_sessions",
+                                 lambda: visitor.visitor_sessions(self.resolved(VISITOR), VISITOR))
 
     def evaluated(self) -> DataFrame:
-        return visitor.evaluate_scored(self.visitor_sessions(), VISITOR)
+        return self.materialized("evaluated_sessions",
+                                 lambda: visitor.evaluate_scored(self.visitor_sessions(), VISITOR))
 
     def out(self, job: str) -> str:
         return run_dir(self.spark, job)
@@ -142,21 +164,18 @@ def weighted_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of the signal table, written partitioned by session date."""
-    s = Site(spark, data_dir)
-    return _write_read(s.signals(), s.out("signal_scores"), "session_date").select(*scoring.SIGNAL_COLUMNS)
+    return Site(spark, data_dir).signals().select(*scoring.SIGNAL_COLUMNS)
 
 
 def build_classified_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of the classified table, written partitioned by session date."""
-    s = Site(spark, data_dir)
-    return _write_read(s.classified(), s.out("classified_sessions"), "session_date").select(
-        *classify.CLASSIFIED_COLUMNS)
+    return Site(spark, data_dir).classified().select(*classify.CLASSIFIED_COLUMNS)
 
 
 def build_temporal_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user snapshot as of the reporting date, written as a table."""
     s = Site(spark, data_dir)
-    return _write_read(s.temporal(), s.out("temporal_analysis")).select(*temporal.TEMPORAL_COLUMNS)
+    return s.materialized("temporal_analysis", s.temporal).select(*temporal.TEMPORAL_COLUMNS)
 
 
 def build_combined_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -591,7 +610,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     s = Site(spark, data_dir, as_of=as_of)
     out_dir = out_dir or s.out("warehouse")
-    sig = _write_read(s.signals(), f"{out_dir}/signal_scores", "session_date")
+    sig = _write_read(scoring.signal_scores(s.resolved()), f"{out_dir}/signal_scores", "session_date")
     cls = _write_read(classify.classified_sessions(sig), f"{out_dir}/classified_sessions", "session_date")
     tmp_path = f"{out_dir}/temporal_analysis"
     inc.write_temporal_table(temporal.temporal_analysis(cls, as_of), tmp_path)
@@ -612,7 +631,7 @@ def _base_tables(spark, data_dir, out_dir, as_of):
     """Tables of a full build for ``as_of``, in the layout the daily upserts maintain."""
     s = Site(spark, data_dir, as_of=as_of)
     tables = {name: f"{out_dir}/{name}" for name in ("signal_scores", "classified_sessions", "temporal_analysis")}
-    sig = _write_read(s.signals(), tables["signal_scores"], "session_date")
+    sig = _write_read(scoring.signal_scores(s.resolved()), tables["signal_scores"], "session_date")
     cls = _write_read(classify.classified_sessions(sig), tables["classified_sessions"], "session_date")
     inc.write_temporal_table(temporal.temporal_analysis(cls, as_of), tables["temporal_analysis"])
     return s, tables

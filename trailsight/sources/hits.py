@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailsight.functions.common import first_param
 
 PARAM_VALUE = T.StructType([
     T.StructField("string_value", T.StringType()),
@@ -77,7 +76,14 @@ def flatten_hits(raw: DataFrame, extra: bool = True) -> DataFrame:
     then the double slot. With ``extra`` the referrer and the consent flag are
     kept too, for source classification and eligibility.
     """
-    p = {k: first_param("event_params", k) for k in (
+    # One pass extracts the key list; each parameter is then found by position
+    # (first occurrence), so the parameter array is scanned by native code only.
+    keyed = raw.withColumn("_param_keys", F.transform("event_params", lambda x: x["key"]))
+
+    def param(k: str):
+        return F.get(F.col("event_params"), F.array_position(F.col("_param_keys"), k) - 1)
+
+    p = {k: param(k) for k in (
         "ga_session_id", "page_location", "page_referrer", "engagement_time_msec", "percent_scrolled",
         "traffic_source_group", "page_type", "page_topic", "intent_weight", "element_role", "element_weight")}
     cols = [
@@ -101,7 +107,7 @@ def flatten_hits(raw: DataFrame, extra: bool = True) -> DataFrame:
             p["page_referrer"]["value"]["string_value"].alias("page_referrer"),
             F.col("privacy_info")["analytics_storage"].alias("analytics_storage"),
         ]
-    return raw.select(*cols)
+    return keyed.select(*cols)
 
 
 def flat_events(spark: SparkSession, hits_path: str, as_of: str | dt.date, days: int = 30,
