@@ -45,11 +45,12 @@ def round_half_up(x: str | Column, scale: int = 1) -> Column:
 
 
 def avg_round(x: str | Column, scale: int = 1) -> Column:
-    """Mean of a column rounded half up, computed from an exact decimal sum."""
-    c = col(x)
-    s = F.sum(c.cast("decimal(38,12)"))
-    n = F.count(c)
-    return F.when(n > 0, F.round(s / n, scale).cast("double"))
+    """Mean of a non-negative integer column, rounded half up exactly (integer arithmetic).
+
+    NULL when the group has no non-NULL values.
+    """
+    c = col(x).cast("decimal(38,0)")
+    return ratio_round(F.sum(c), F.count(c), scale).cast("double")
 
 
 def clamp(x: Column, lo: int, hi: int) -> Column:

@@ -216,4 +216,87 @@ classified_sessions AS (
           CASE WHEN engagement_time_seconds > 120 AND unique_pages >= 5 THEN 2
                WHEN engagement_time_seconds >= 30 AND unique_pages >= 3 THEN 1 ELSE 0 END AS f_session_depth
         FROM classified)
+),
+-- Per-user snapshot as of 2026-03-31 (now = end of that day), then sessions joined to it.
+tsess AS (
+  SELECT * FROM classified_sessions WHERE session_start <= TIMESTAMP '2026-03-31 23:59:59.999999'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_pseudo_id ORDER BY session_start DESC, session_id DESC) AS rk
+  FROM tsess
+),
+date_gaps AS (
+  SELECT user_pseudo_id, max(gap) AS max_gap FROM (
+    SELECT user_pseudo_id, d - lag(d) OVER (PARTITION BY user_pseudo_id ORDER BY d) AS gap
+    FROM (SELECT DISTINCT user_pseudo_id, CAST(session_start AS DATE) AS d FROM tsess))
+  GROUP BY user_pseudo_id
+),
+tm AS (
+  SELECT user_pseudo_id, count(*) AS total_sessions,
+         count(*) FILTER (WHERE session_start >= TIMESTAMP '2026-03-24 23:59:59.999999') AS sessions_7d,
+         count(*) FILTER (WHERE session_start >= TIMESTAMP '2026-03-01 23:59:59.999999') AS sessions_30d,
+         DATE '2026-03-31' - CAST(max(session_start) AS DATE) AS days_since_last_session,
+         max(CASE WHEN rk = 1 THEN state END) AS latest_state,
+         max(CASE WHEN rk = 1 THEN breadth_score END) AS latest_breadth,
+         max(CASE WHEN rk = 1 THEN depth_score END) AS latest_depth,
+         max(CASE WHEN rk = 1 THEN progression_score END) AS latest_progression,
+         max(CASE WHEN rk = 1 THEN clustering_score END) AS latest_clustering,
+         max(CASE WHEN rk = 1 THEN traffic_source_group END) AS traffic_source_group,
+         max(CASE WHEN rk = 2 THEN progression_score END) AS pp, max(CASE WHEN rk = 2 THEN depth_score END) AS pd,
+         max(CASE WHEN rk = 3 THEN progression_score END) AS tp, max(CASE WHEN rk = 3 THEN depth_score END) AS td,
+         max(CASE WHEN conversions > 0 THEN 1 ELSE 0 END) AS has_conversion,
+         count(*) FILTER (WHERE state = 'Hesitant' AND session_start >= TIMESTAMP '2026-03-17 23:59:59.999999')
+           AS hesitant_sessions_14d,
+         count(*) FILTER (WHERE state IN ('Stalled', 'Stalled (Friction)')
+                          AND session_start >= TIMESTAMP '2026-03-01 23:59:59.999999') AS stalled_sessions_30d
+  FROM ranked GROUP BY user_pseudo_id
+),
+trended AS (
+  SELECT tm.*, CASE WHEN total_sessions > 1 THEN coalesce(g.max_gap, 0) END AS max_session_gap_days,
+         CASE WHEN total_sessions < 2 THEN 'insufficient'
+              WHEN latest_progression >= coalesce(pp, latest_progression) AND latest_depth >= coalesce(pd, latest_depth)
+                   AND coalesce(pp, latest_progression) >= coalesce(tp, pp, latest_progression)
+                   AND coalesce(pd, latest_depth) >= coalesce(td, pd, latest_depth) THEN 'reinforcing'
+              WHEN latest_progression >= coalesce(pp, latest_progression)
+                   OR latest_depth >= coalesce(pd, latest_depth) THEN 'increasing'
+              WHEN latest_progression < coalesce(pp, latest_progression) THEN 'decaying'
+              ELSE 'consistent' END AS trend_direction
+  FROM tm LEFT JOIN date_gaps g USING (user_pseudo_id)
+),
+temporal_analysis AS (
+  SELECT user_pseudo_id, total_sessions, sessions_7d, sessions_30d, days_since_last_session, max_session_gap_days,
+         latest_state, latest_breadth, latest_depth, latest_progression, latest_clustering, traffic_source_group,
+         trend_direction,
+         CASE WHEN days_since_last_session <= 2 THEN 'highly_recent' WHEN days_since_last_session <= 7
+              THEN 'active_consideration' WHEN days_since_last_session <= 30 THEN 'delayed_return'
+              ELSE 'dormant' END AS recency_band,
+         has_conversion, hesitant_sessions_14d, stalled_sessions_30d,
+         CASE WHEN max_session_gap_days >= 30 AND days_since_last_session <= 7 AND latest_clustering >= 5
+                   AND latest_progression >= 4 THEN 'Re-engaged Prospect'
+              WHEN (sessions_7d >= 2 OR sessions_30d >= 3) AND trend_direction IN ('increasing', 'reinforcing')
+                   AND has_conversion = 0 THEN 'Returning Evaluator'
+              WHEN hesitant_sessions_14d >= 2 THEN 'Persistent Hesitation'
+              WHEN stalled_sessions_30d >= 3 AND trend_direction NOT IN ('increasing', 'reinforcing')
+                   THEN 'Chronic Stall' END AS temporal_state,
+         CASE WHEN has_conversion = 1 THEN 'retention'
+              WHEN (sessions_7d >= 2 OR sessions_30d >= 3) AND has_conversion = 0 THEN 'retention'
+              WHEN latest_state IN ('Comparator', 'Evaluator', 'Focused Evaluator', 'Hesitant', 'Stalled',
+                                    'Stalled (Friction)') THEN 'evaluation'
+              ELSE 'acquisition' END AS temporal_lifecycle_phase,
+         CASE WHEN total_sessions = 1 AND latest_progression >= 6 THEN 'high'
+              WHEN total_sessions <= 3 AND trend_direction IN ('increasing', 'reinforcing') THEN 'medium'
+              ELSE 'low' END AS velocity,
+         CASE WHEN (sessions_7d >= 3 OR sessions_30d >= 3) AND trend_direction = 'reinforcing' THEN 2
+              WHEN sessions_7d >= 2 AND trend_direction IN ('consistent', 'reinforcing') THEN 1
+              ELSE 0 END AS temporal_confidence_bonus
+  FROM trended
+),
+comb AS (
+  SELECT c.*, coalesce(t.temporal_state, c.state) AS effective_state,
+         coalesce(t.temporal_lifecycle_phase, c.lifecycle_phase) AS effective_phase,
+         least(c.confidence_score + coalesce(t.temporal_confidence_bonus, 0), 10) AS effective_confidence,
+         CASE WHEN least(c.confidence_score + coalesce(t.temporal_confidence_bonus, 0), 10) <= 3 THEN 'low'
+              WHEN least(c.confidence_score + coalesce(t.temporal_confidence_bonus, 0), 10) <= 6 THEN 'medium'
+              ELSE 'high' END AS effective_band
+  FROM classified_sessions c LEFT JOIN temporal_analysis t USING (user_pseudo_id)
 )
