@@ -6,8 +6,10 @@ that Spark limits on the map side before the exchange, and a gap window over
 *distinct session dates* (at most one row per user per day, so a very active
 device cannot create an oversized window partition).
 
-``temporal_context`` needs the history as it stood at every session and uses
-user-partitioned windows ordered by ``(session_start, session_id)``.
+``temporal_context`` needs the history as it stood at every session: running
+counts, the previous sessions' scores, the largest gap so far and counts over
+trailing day ranges, computed by ``functions.sequence`` over hour buckets of each
+user's sessions rather than one window over all of a user's sessions.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailsight.functions.sequence import counts_between, running_context
 from trailsight.rules import EVALUATION_STATES, Rules, VISITOR, WAREHOUSE
 from trailsight.sources.hits import as_date
 
@@ -159,46 +162,43 @@ def temporal_analysis(classified: DataFrame, as_of: str | dt.date, rules: Rules
 
 # --- point-in-time context ---------------------------------------------------------------------------------
 
-def _count_upto(flag: Column, days: int, inclusive_start: bool) -> Column:
-    """Rows of the user flagged ``flag`` that come before the current row within ``days``.
+def _trailing(flag: Column, days: int, inclusive_start: bool) -> tuple[Column, Column, Column]:
+    """Range of earlier rows within ``days`` of the current row, for ``counts_between``.
 
-    Strictly earlier starts come from a range frame on microseconds; rows with an
-    equal start but a smaller session id come from a peer frame. The current row
-    is not counted.
+    Rows strictly before the current one in ``(session_start, session_id)`` order
+    whose start lies within ``days`` (the boundary itself included when
+    ``inclusive_start``); the current row is not counted.
     """
-    lower = -(days * DAY_US) if inclusive_start else -(days * DAY_US - 1)
-    earlier = Window.partitionBy("user_pseudo_id").orderBy("_us").rangeBetween(lower, -1)
-    peers = Window.partitionBy("user_pseudo_id", "_us").orderBy("session_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    f = flag.cast("int")
-    return F.coalesce(F.sum(f).over(earlier), F.lit(0)) + F.coalesce(F.sum(f).over(peers), F.lit(0))
+    span = days * DAY_US if inclusive_start else days * DAY_US - 1
+    return flag, F.col("_us") - F.lit(span), F.lit(None).cast("long")
 
 
 def context_base(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
     """Counts, gaps, trend, velocity and conversion as they stood at each session.
 
     Needs ``user_pseudo_id, session_id, session_start`` and the four scores; uses
-    ``ms_to_high_intent`` when present.
+    ``ms_to_high_intent`` when present. The running values come from
+    ``functions.sequence``, which splits each user's sessions by hour so that a
+    device holding a large share of all sessions is not sorted by one task.
     """
-    order = Window.partitionBy("user_pseudo_id").orderBy("session_start", "session_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
     ms = F.col("ms_to_high_intent") if "ms_to_high_intent" in sess.columns else F.lit(None).cast("long")
     s = sess.withColumn("_us", F.unix_micros("session_start")).withColumn("_ms", ms)
-    s = s.select(
-        "*",
-        (F.row_number().over(order) - 1).cast("long").alias("prior_sessions"),
-        (_count_upto(F.lit(True), rules.window_short_days, False) + 1).cast("long").alias("sessions_7d"),
-        (_count_upto(F.lit(True), rules.window_long_days, False) + 1).cast("long").alias("sessions_30d"),
-        F.lag("_us").over(order).alias("_prev_us"),
-        F.lag("progression_score", 1).over(order).alias("_pp"),
-        F.lag("depth_score", 1).over(order).alias("_pd"),
-        F.lag("progression_score", 2).over(order).alias("_tp"),
-        F.lag("depth_score", 2).over(order).alias("_td"),
-        F.coalesce(F.max((F.col("progression_score") >= 8).cast("int")).over(before), F.lit(0)).alias("_conv_before"),
-    )
-    gap_days = (F.col("_us") - F.col("_prev_us")) / F.lit(float(DAY_US))
-    s = s.withColumn("_gap", gap_days)
-    s = s.withColumn("_max_gap", F.max("_gap").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    s = running_context(
+        s, "user_pseudo_id", "_us", "session_id",
+        counts={"prior_sessions": F.lit(True), "_conv_count": F.col("progression_score") >= 8},
+        lags={"_prev_us": ("_us", 1), "_pp": ("progression_score", 1), "_pd": ("depth_score", 1),
+              "_tp": ("progression_score", 2), "_td": ("depth_score", 2)},
+        max_gap="_max_gap_us")
+    s = counts_between(s, "user_pseudo_id", "_us", "session_id", {
+        "_short": _trailing(F.lit(True), rules.window_short_days, False),
+        "_long": _trailing(F.lit(True), rules.window_long_days, False)})
+    s = s.withColumns({
+        "sessions_7d": (F.col("_short") + 1).cast("long"),
+        "sessions_30d": (F.col("_long") + 1).cast("long"),
+        "_conv_before": F.when(F.col("_conv_count") > 0, 1).otherwise(0),
+        "_gap": (F.col("_us") - F.col("_prev_us")) / F.lit(float(DAY_US)),
+        "_max_gap": F.col("_max_gap_us") / F.lit(float(DAY_US)),
+    }).drop("_short", "_long", "_conv_count", "_max_gap_us")
     count = F.col("prior_sessions") + 1
     trend = visitor_trend(count, F.col("progression_score"), F.col("depth_score"), F.col("_pp"), F.col("_pd"),
                           F.col("_tp"), F.col("_td"))
@@ -221,13 +221,15 @@ def context_base(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
 
 
 def context_states(s: DataFrame, rules: Rules = VISITOR) -> DataFrame:
-    """Final temporal state from earlier sessions' states (needs a ``state`` column)."""
+    """Final temporal state from earlier sessions' states (needs ``state`` and ``_us``)."""
     rising = F.col("trend_direction").isin("increasing", "reinforcing")
-    hes = _count_upto(F.col("state") == "Hesitant", rules.hesitation_days, True)
-    stall = _count_upto(F.col("state").isin("Stalled", "Stalled (Friction)"), rules.window_long_days, True)
+    s = counts_between(s, "user_pseudo_id", "_us", "session_id", {
+        "_hes": _trailing(F.col("state") == "Hesitant", rules.hesitation_days, True),
+        "_stall": _trailing(F.col("state").isin("Stalled", "Stalled (Friction)"), rules.window_long_days, True)})
     return s.withColumn("temporal_state", F.coalesce(
         F.col("_early_state"),
-        F.when(hes >= 2, "Persistent Hesitation").when((stall >= 3) & ~rising, "Chronic Stall")))
+        F.when(F.col("_hes") >= 2, "Persistent Hesitation")
+         .when((F.col("_stall") >= 3) & ~rising, "Chronic Stall"))).drop("_hes", "_stall")
 
 
 CONTEXT_COLUMNS = ("user_pseudo_id", "session_id", "prior_sessions", "sessions_7d", "sessions_30d",

@@ -16,6 +16,7 @@ from trailsight.operators.classify import (fit_structs, has_friction, hybrid_col
 from trailsight.operators.scoring import score_sessions, session_metrics, event_weights
 from trailsight.operators.temporal import CONTEXT_COLUMNS, confidence_bonus, context_base, context_states
 from trailsight.rules import Rules, VISITOR
+from trailsight.session import cut_lineage
 
 EVIDENCE_COLUMNS = ("user_pseudo_id", "session_id", "event_names", "has_cta", "has_form_start", "has_form_submit",
                     "has_booking", "ms_to_high_intent")
@@ -138,7 +139,7 @@ def visitor_sessions(resolved: DataFrame, rules: Rules = VISITOR) -> DataFrame:
 
 def evaluate_scored(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
     """Context, state, confidence and motivation for a scored session table."""
-    ctx = context_base(sess, rules)
+    ctx = cut_lineage(context_base(sess, rules))
     staged = visitor_states(ctx, rules)
     staged = context_states(staged, rules)
     staged = with_visitor_confidence(staged, rules)
@@ -147,7 +148,7 @@ def evaluate_scored(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
 
 def temporal_context(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
     """Point-in-time multi-session context for each session (see ``context_base``)."""
-    ctx = context_base(sess, rules)
+    ctx = cut_lineage(context_base(sess, rules))
     staged = context_states(visitor_states(ctx, rules), rules)
     return staged.select(*CONTEXT_COLUMNS)
 

@@ -22,7 +22,7 @@ from trailsight.operators import actions as act
 from trailsight.operators import classify, scoring, taxonomy, temporal, visitor
 from trailsight.plans import audits, reports
 from trailsight.rules import VISITOR, WAREHOUSE, Rules
-from trailsight.session import apply_engine_conf, run_dir
+from trailsight.session import apply_engine_conf, cut_lineage, run_dir
 from trailsight.sources import hits as hitsrc
 from trailsight.sources import register as regsrc
 
@@ -101,6 +101,10 @@ class Site:
         comb = reports.combined_sessions(cls, users, keep_scores=True)
         return comb if keep_scores else comb.select(*reports.COMBINED_COLUMNS)
 
+    def point_in_time(self) -> DataFrame:
+        """Each session's temporal state as it stood at that session, written once per job."""
+        return self.materialized("temporal_context", lambda: visitor.temporal_context(self.signals(), VISITOR))
+
     def visitor_sessions(self) -> DataFrame:
         return self.materialized("visitor_sessions",
                                  lambda: visitor.visitor_sessions(self.resolved(VISITOR), VISITOR))
@@ -211,7 +215,8 @@ def confidence_of_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     sess = scoring.signal_scores(s.resolved(), WAREHOUSE, keep_extra=True)
     sess = visitor.with_evidence(sess)
     staged = visitor.with_visitor_confidence(
-        temporal.context_states(visitor.visitor_states(temporal.context_base(sess, VISITOR), VISITOR), VISITOR),
+        temporal.context_states(visitor.visitor_states(cut_lineage(temporal.context_base(sess, VISITOR)), VISITOR),
+                                VISITOR),
         VISITOR)
     return staged.select("user_pseudo_id", "session_id", "confidence_score", "confidence_band", "f_signal_count",
                          "f_signal_strength", "f_state_clarity", "f_session_depth", "f_temporal_consistency")
@@ -267,7 +272,7 @@ def report_state_transitions_point_in_time(spark, data_dir):
     s = Site(spark, data_dir)
     sig = s.signals()
     cls = classify.classified_sessions(sig)
-    ctx = visitor.temporal_context(sig, VISITOR).select("user_pseudo_id", "session_id", "temporal_state")
+    ctx = s.point_in_time().select("user_pseudo_id", "session_id", "temporal_state")
     return reports.state_transitions_point_in_time(cls.join(ctx, ["user_pseudo_id", "session_id"], "left"))
 
 
@@ -513,7 +518,7 @@ def alerts_transitions(spark, data_dir):
     s = Site(spark, data_dir)
     sig = s.signals()
     cls = classify.classified_sessions(sig)
-    ctx = visitor.temporal_context(sig, VISITOR).select("user_pseudo_id", "session_id", "temporal_state")
+    ctx = s.point_in_time().select("user_pseudo_id", "session_id", "temporal_state")
     pit = cls.join(ctx, ["user_pseudo_id", "session_id"], "left").withColumn(
         "pit_state", F.coalesce(F.col("temporal_state"), F.col("state")))
     return mon.transition_alerts(pit, temporal.temporal_analysis(cls, s.as_of))
