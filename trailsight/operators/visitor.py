@@ -140,7 +140,7 @@ def visitor_sessions(resolved: DataFrame, rules: Rules = VISITOR) -> DataFrame:
 def evaluate_scored(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
     """Context, state, confidence and motivation for a scored session table."""
     ctx = cut_lineage(context_base(sess, rules))
-    staged = visitor_states(ctx, rules)
+    staged = cut_lineage(visitor_states(ctx, rules))
     staged = context_states(staged, rules)
     staged = with_visitor_confidence(staged, rules)
     return staged.withColumn("motivation", motivation(rules))
@@ -149,7 +149,7 @@ def evaluate_scored(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
 def temporal_context(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
     """Point-in-time multi-session context for each session (see ``context_base``)."""
     ctx = cut_lineage(context_base(sess, rules))
-    staged = context_states(visitor_states(ctx, rules), rules)
+    staged = context_states(cut_lineage(visitor_states(ctx, rules)), rules)
     return staged.select(*CONTEXT_COLUMNS)
 
 

@@ -215,8 +215,8 @@ def confidence_of_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     sess = scoring.signal_scores(s.resolved(), WAREHOUSE, keep_extra=True)
     sess = visitor.with_evidence(sess)
     staged = visitor.with_visitor_confidence(
-        temporal.context_states(visitor.visitor_states(cut_lineage(temporal.context_base(sess, VISITOR)), VISITOR),
-                                VISITOR),
+        temporal.context_states(
+            cut_lineage(visitor.visitor_states(cut_lineage(temporal.context_base(sess, VISITOR)), VISITOR)), VISITOR),
         VISITOR)
     return staged.select("user_pseudo_id", "session_id", "confidence_score", "confidence_band", "f_signal_count",
                          "f_signal_strength", "f_state_clarity", "f_session_depth", "f_temporal_consistency")
