@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailsight.functions.sequence import DAY_US, HOUR_US, counts_between, running_context
+from trailsight.functions.sequence import DAY_US, HOUR_US, counts_between, gap_segments, running_context
 
 SCHEMA = T.StructType([
     T.StructField("user", T.StringType()), T.StructField("us", T.LongType()), T.StructField("sid", T.LongType()),
@@ -112,3 +112,16 @@ def test_counts_between_keeps_columns_and_copies(spark):
                                                              F.lit(None).cast("long"))})
     assert got.columns == df.columns + ["n"]
     assert got.count() == doubled.count()
+
+
+def test_gap_segments_match_whole_user_windows(spark):
+    df = _frame(spark)
+    gap = 2 * HOUR_US
+    got = gap_segments(df, "user", "us", "sid", gap, "run")
+    w = Window.partitionBy("user").orderBy("us", "sid")
+    start = (F.lag("us").over(w).isNull() | (F.col("us") - F.lag("us").over(w) >= gap)).cast("int")
+    want = df.withColumn("_s", start).withColumn(
+        "run", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
+    cols = ["user", "sid", "run"]
+    assert _collect(got, cols) == _collect(want, cols)
+    assert got.count() == df.count()
