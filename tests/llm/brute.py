@@ -81,3 +81,46 @@ def archived(pages):
         same = first is None or first == page
         out.append((page, len(data), digest, "response" if same else "revisit", None if same else first, None))
     return out
+
+
+def without_repeats(docs, length=50):
+    first, out = {}, []
+    texts = [(d, (t or "").encode()) for d, t in docs]
+    order = lambda d: (d is None, d or 0)
+    for d, t in texts:
+        for i in range(len(t) - length + 1):
+            s = t[i:i + length]
+            if s not in first or order(d) < order(first[s]):
+                first[s] = d
+    for d, t in texts:
+        gone = bytearray(len(t))
+        for i in range(len(t) - length + 1):
+            if order(first[t[i:i + length]]) < order(d):
+                gone[i:i + length] = b"\1" * length
+        kept = bytes(c for c, g in zip(t, gone) if not g)
+        out.append((d, len(t), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest()))
+    return out
+
+
+def near_duplicates(docs):
+    sets = []
+    for doc, text in docs:
+        w = WORD.findall(lower(text))
+        sets.append((doc, {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()))
+    root = {d: d for d, _ in sets}
+
+    def find(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    have = defaultdict(list)
+    for i, (d, s) in enumerate(sets):
+        shared = Counter(j for x in s for j in have[x])
+        for j, n in shared.items():
+            if d is not None and sets[j][0] is not None and 100 * n >= 75 * (len(s) + len(sets[j][1]) - n):
+                a, b = sorted((find(d), find(sets[j][0])))
+                root[b] = a
+        for x in s:
+            have[x].append(i)
+    return [(d, len(s), None if d is None else find(d), d is None or find(d) == d) for d, s in sets]

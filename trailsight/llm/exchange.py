@@ -31,3 +31,12 @@ def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
 def range_bounds(ordered: np.ndarray, ranges: int) -> np.ndarray:
     """Where each range begins in sorted hashes; one more entry for the end."""
     return np.searchsorted(range_of(ordered, ranges), np.arange(ranges + 1))
+
+
+def pack_integers(values: np.ndarray) -> bytes:
+    """64-bit integers by significance: all lowest bytes, then all next ones. Small numbers then compress well."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack_integers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()

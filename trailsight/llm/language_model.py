@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsight.llm.exchange import BATCH_BYTES, deal_batches, range_bounds
+from trailsight.llm.exchange import BATCH_BYTES, deal_batches, pack_integers, range_bounds, unpack_integers
 from trailsight.llm.textbytes import LOWER, NOT_SPACE, SpanHashes, mix, pieces, words
 
 #: The token that ends every text.
@@ -54,13 +54,13 @@ def _ask(order: int, ranges: int):
         for n, grams in enumerate(_ngrams(tokens, counts, order), 1):
             asked = np.unique(grams[grams != 0])
             learned, times = np.unique(grams[learn & (grams != 0)], return_counts=True)
-            own = np.zeros(len(asked), "<u4")
+            own = np.zeros(len(asked), np.int64)
             own[np.searchsorted(asked, learned)] = times
             bounds = range_bounds(asked, ranges)
             # every range is asked about single tokens, as its answer also says how many it has
             for part in range(ranges) if n == 1 else np.flatnonzero(np.diff(bounds)).tolist():
                 at = slice(bounds[part], bounds[part + 1])
-                for name, value in zip(rows, (key[0].as_py(), part, n, asked[at].tobytes(), own[at].tobytes())):
+                for name, value in zip(rows, (key[0].as_py(), part, n, asked[at].tobytes(), pack_integers(own[at]))):
                     rows[name].append(value)
         return pa.table(rows, schema=pa.schema([("batch", pa.int32()), ("part", pa.int32()), ("n", pa.int32()),
                                                 ("hashes", pa.binary()), ("counts", pa.binary())]))
@@ -71,12 +71,12 @@ def _answer(key, table):
     """Total counts for every message of a range, and its numbers of tokens and of distinct tokens."""
     asked = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
     known, which = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()])
-    totals = np.bincount(which, counts, len(known)).astype("<i8")
+    counts = np.concatenate([unpack_integers(x) for x in table["counts"].to_pylist()])
+    totals = np.bincount(which, counts, len(known)).astype(np.int64)
     answers = np.split(totals[which], np.cumsum([len(x) for x in asked])[:-1])
     n = len(asked)
     return pa.table({"batch": table["batch"], "part": table["part"], "n": table["n"],
-                     "totals": pa.array([a.tobytes() for a in answers], pa.binary()),
+                     "totals": pa.array([pack_integers(a) for a in answers], pa.binary()),
                      "tokens": pa.array([int(totals.sum())] * n, pa.int64()), "types": pa.array([int((totals > 0).sum())] * n, pa.int64())})
 
 
@@ -88,7 +88,7 @@ def _read_texts(order: int, strength: float):
         begins = np.cumsum(counts) - counts
         shares, before, base, known = None, None, None, None
         for n, grams in enumerate(_ngrams(tokens, counts, order), 1):
-            totals = np.frombuffer(b"".join(answers.filter(pc.equal(answers["n"], n))["totals"].to_pylist()), "<i8")
+            totals = np.concatenate([np.zeros(0, np.int64), *map(unpack_integers, answers.filter(pc.equal(answers["n"], n))["totals"].to_pylist())])
             present = np.flatnonzero(grams)
             seen = np.zeros(len(grams))
             seen[present] = totals[np.unique(grams[present], return_inverse=True)[1]]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsight.llm import decontaminate, language, language_model, line_dedup, packing, quality, toxicity, warc
+from trailsight.llm import decontaminate, language, language_model, line_dedup, near_duplicates, packing, quality, repeats, toxicity, warc
 from trailsight.llm.columns import id_remainder
 from trailsight.session import run_dir
 
@@ -79,3 +79,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.read_archives(spark, archives, payloads=False)
     return records.select(warc.page_number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           warc.page_number(F.col("refers_to")).alias("refers_to"), "error")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 50 bytes or more of earlier ones, and the hash of the rest."""
+    cut = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are exact or near copies of each other, and the one of each group to keep."""
+    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents"))

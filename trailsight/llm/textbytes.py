@@ -56,8 +56,8 @@ class Piece(NamedTuple):
         return len(self.bounds) - 1
 
 
-def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
-    """The column's documents in order, in runs of about ``limit`` bytes."""
+def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[Piece]:
+    """The column's documents in order, in runs of about ``limit`` bytes and ``rows`` documents at most."""
     if not len(column):
         return
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -66,6 +66,7 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(last, first + rows)
         yield Piece(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
