@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def deal_batches(docs: DataFrame, text: str, key: str, batch_bytes: int = BATCH_BYTES) -> tuple[DataFrame, int]:
