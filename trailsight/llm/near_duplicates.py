@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsight.functions.joins import broadcast_if_small
+from trailsight.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from trailsight.llm.columns import free_name
 from trailsight.llm.textbytes import LOWER, NOT_SPACE, SpanHashes, mix, pieces, window_hashes, words
 from trailsight.session import cut_lineage
@@ -66,7 +66,9 @@ def _signatures(batches):
                 identity[full, 1] = np.add.reduceat(mix(mixed), at)
                 short = (mixed >> np.uint64(32)).astype(np.uint32)
                 for k in range(VALUES):
-                    values[full, k] = np.minimum.reduceat(short * factors[k] + shifts[k], at)
+                    order = (short ^ shifts[k]) * factors[k]
+                    order = (order ^ (order >> np.uint32(15))) * np.uint32(0x846CA68B)
+                    values[full, k] = np.minimum.reduceat(order ^ (order >> np.uint32(16)), at)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(piece.first, piece.rows), pa.array(sizes), *(pa.array(x.astype(np.int64)) for x in identity.T),
                  pa.array([v.tobytes() for v in values], pa.binary())], names=["doc_id", "n_shingles", "set1", "set2", "signature"])
@@ -144,13 +146,15 @@ def connected(links: DataFrame) -> DataFrame:
 
     Every step points the neighbours of each node at the smallest among them, so chains shorten by half or more.
     """
-    edges, before = links.select(F.greatest("a", "b").alias("doc"), F.least("a", "b").alias("root")).where("doc <> root"), None
+    edges, before = cut_lineage(links.select(F.greatest("a", "b").alias("doc"), F.least("a", "b").alias("root")).where("doc <> root")), None
+    hint = F.broadcast if edges.count() <= DEFAULT_BROADCAST_ROWS else lambda df: df
     while True:
         both = edges.union(edges.select(F.col("root").alias("doc"), F.col("doc").alias("root")))
         least = both.groupBy("doc").agg(F.least(F.min("root"), F.first("doc")).alias("least"))
-        wide = both.join(least, "doc").where("root > doc").select(F.col("root").alias("doc"), F.col("least").alias("root")).distinct()
+        wide = both.join(hint(least), "doc").where("root > doc").select(F.col("root").alias("doc"), F.col("least").alias("root"))
         least = wide.groupBy("doc").agg(F.min("root").alias("least"))
-        edges = cut_lineage(wide.join(least, "doc").select(F.col("root").alias("doc"), F.col("least").alias("root")).where("doc <> root").union(least).distinct())
+        edges = cut_lineage(wide.join(hint(least), "doc").select(F.col("root").alias("doc"), F.col("least").alias("root")).where(
+            "doc <> root").union(least).distinct())
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("doc", "root").cast("decimal(38,0)"))).first())
         if now == before:
             return edges
@@ -190,20 +194,22 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spark = docs.sparkSession
     groups = spark.createDataFrame([], "doc long, root long")
     tested = spark.createDataFrame([], "a long, b long")
-    first = True
+    closest = True
     while True:
-        labelled = forest.join(groups, "doc", "left").select("doc", "tree", "key", "marks", F.coalesce("root", "doc").alias("label"))
-        pairs = ordered(labelled).mapInArrow(_candidates, "a long, b long, alike long").distinct()
-        if first:  # most groups are held together by everyone's closest neighbour
+        labelled = forest.join(broadcast_if_small(groups), "doc", "left").select("doc", "tree", "key", "marks", F.coalesce("root", "doc").alias("label"))
+        pairs = ordered(labelled).mapInArrow(_candidates, "a long, b long, alike long").distinct().join(broadcast_if_small(tested), ["a", "b"], "left_anti")
+        if closest:  # most groups are held together by everyone's closest neighbour
             ends = pairs.select(F.explode(F.array("a", "b")).alias("doc"), "a", "b", "alike")
             pairs = ends.groupBy("doc").agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("p")).select("p.*").distinct()
-        pairs = cut_lineage(pairs.select("a", "b").join(tested, ["a", "b"], "left_anti"))
+        pairs = cut_lineage(pairs.select("a", "b"))
         links = _confirm(pairs, texts, percent)
         found = links.count()
-        if not found and not first:
+        if found:
+            groups = connected(links.union(groups.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
+        elif not closest:
             break
-        groups = connected(links.union(groups.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
-        tested, first = cut_lineage(tested.union(pairs)), False
+        tested = cut_lineage(tested.union(pairs))
+        closest = closest and 10 * found > pairs.count()
 
     roots = sets.join(groups, "doc", "left").select("set1", "set2", F.coalesce("root", "doc").alias("root"))
     whole = signed.drop("signature").join(roots, ["set1", "set2"], "left")
