@@ -13,7 +13,7 @@ from trailsight.llm.textbytes import Piece, SpanHashes, repeat_ranges
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Endings that stay one word with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_CACHE_BITS, _CACHE_IDS = 20, 8 << 20
+_CACHE_BITS, _CACHE_IDS = 21, 16 << 20
 
 
 def _character_kinds() -> np.ndarray:
@@ -43,7 +43,7 @@ class ByteTokenizer:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(1 << _CACHE_BITS, np.uint64)
-        self.place = np.zeros((1 << _CACHE_BITS, 2), np.int64)  # first id and number of ids in the store
+        self.place = np.zeros((1 << _CACHE_BITS, 2), np.int32)  # first id and number of ids in the store
         self.store, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ class ByteTokenizer:
         end = np.append(begin[1:], len(data))
         hashes = SpanHashes(piece.data).of(begin, end)
         slots = (hashes >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
-        places = self.place[slots]
+        places = self.place[slots].astype(np.int64)
         missing = np.flatnonzero(self.hashes[slots] != hashes)
         if len(missing):
             places[missing] = self._learn(data, hashes[missing], begin[missing], end[missing])

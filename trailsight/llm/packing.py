@@ -18,7 +18,9 @@ from trailsight.llm.textbytes import pieces, repeat_ranges
 from trailsight.session import run_dir
 
 HASHED = 256
-AXES, BITS = 3, 20
+AXES, BITS = 3, 16
+#: Low bits of a sort key that tell documents of one place apart.
+TIE_BITS = 15
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -60,7 +62,8 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _tokenize(tokenizer_file: str, end_id: int):
+def _tokenize(tokenizer_file: str, end_id: int, edges: np.ndarray):
+    """Token ids and sort key of each document, and the slot between ``edges`` that the key falls into."""
     def run(batches):
         tokenizer = shared_tokenizer(tokenizer_file)
         for batch in batches:
@@ -69,8 +72,9 @@ def _tokenize(tokenizer_file: str, end_id: int):
                 rows = batch.slice(piece.first, piece.rows)
                 data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), piece.rows, [
                     None, pa.py_buffer((bounds * 4).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], data.cast(pa.binary()), pa.array(curve_keys(ids, bounds))],
-                                                 names=["doc_id", "ids", "curve"])
+                keys = (curve_keys(ids, bounds) << TIE_BITS) | rows["tie"].to_numpy()
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], data.cast(pa.binary()), pa.array(keys), pa.array(np.searchsorted(edges, keys))],
+                                                 names=["doc_id", "ids", "curve", "slot"])
     return run
 
 
@@ -112,16 +116,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
     sequence, and ids as little-endian 32-bit integers. Every row of ``docs`` is a document of its own and ends with
     ``end_id``; a null or empty text is that token alone. No sequence has gaps; only the last may be short.
 
-    Equal documents have equal places on the curve; the sort goes on by id, so a large group of copies spreads over
-    several partitions. The sorted tokens are written once to the shared folder, as the start of each document in the
-    whole needs the totals of all partitions before it.
+    The curve is divided into slots of about equal size by the keys of a small sample, which decides nothing else. Keys end
+    in a few random bits, so a large group of copies, all at one place, spreads over several slots. The sorted tokens are
+    written once to the shared folder, as the start of each document in the whole needs the totals of all partitions.
     """
     spark = docs.sparkSession
-    kind = dict(docs.dtypes)[doc_id]
-    tokens = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        _tokenize(tokenizer_file, end_id), f"doc_id {kind}, ids binary, curve long")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tokens.repartitionByRange(parts, "curve", F.xxhash64("doc_id")).sortWithinPartitions("curve", F.xxhash64("doc_id"))
+    kind, parts = dict(docs.dtypes)[doc_id], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), (F.abs(F.xxhash64(doc_id) % (1 << TIE_BITS))).alias("tie"))
+    columns = f"doc_id {kind}, ids binary, curve long, slot long"
+    some = plain.sample(min(1.0, 40 * parts / max(1, docs.count())), seed=1)
+    keys = [r[0] for r in some.mapInArrow(_tokenize(tokenizer_file, end_id, np.zeros(0, np.int64)), columns).select("curve").collect()]
+    edges = np.sort(np.array(keys, np.int64))[::10]
+    tokens = plain.mapInArrow(_tokenize(tokenizer_file, end_id, edges), columns)
+    ordered = tokens.repartition(parts, "slot").sortWithinPartitions("slot", "curve").drop("slot")
     path = run_dir(spark, "packing")
     ordered.mapInArrow(_running_start, f"doc_id {kind}, ids binary, curve long, before long, doc_tokens long").drop(
         "curve").withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(path)
