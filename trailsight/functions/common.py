@@ -8,7 +8,7 @@ point summation order.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +26,11 @@ def ratio_round(num: str | Column, den: str | Column, scale: int = 0) -> Column:
     Uses ``(2 * num * 10^scale + den) div (2 * den)`` so the result is exact.
     NULL when ``den`` is 0 or NULL.
     """
-    n = col(num).cast("decimal(38,0)")
-    d = col(den).cast("decimal(38,0)")
+    n = col(num).cast("decimal(30,0)")
+    d = col(den).cast("decimal(30,0)")
     factor = 10 ** scale
-    q = F.floor((F.lit(2 * factor).cast("decimal(38,0)") * n + d) / (F.lit(2).cast("decimal(38,0)") * d))
+    two = F.lit(2).cast("decimal(1,0)")
+    q = F.call_function("div", F.lit(2 * factor).cast("decimal(5,0)") * n + d, two * d)
     q = F.when(d > 0, q)
     return q.cast("int") if scale == 0 else (q / F.lit(float(factor))).cast("double")
 
@@ -111,13 +112,6 @@ def first_param(params: str | Column, key: str) -> Column:
     return F.get(F.filter(col(params), lambda p: p["key"] == F.lit(key)), 0)
 
 
-def any_of(cols: Iterable[Column]) -> Column:
-    out = F.lit(False)
-    for c in cols:
-        out = out | c
-    return out
-
-
 def snake_label(text: str) -> str:
     """State text as a column name: lower case, each run of non-letters one underscore."""
     import re

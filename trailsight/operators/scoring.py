@@ -15,7 +15,7 @@ from trailsight.functions.common import clamp, map_lookup
 from trailsight.rules import Rules, WAREHOUSE
 
 SESSION_KEY = ("user_pseudo_id", "session_id")
-WEIGHT_DECIMAL = "decimal(20,9)"
+WEIGHT_DECIMAL = "decimal(26,9)"
 
 SIGNAL_COLUMNS = (
     "user_pseudo_id", "session_id", "session_start", "session_date", "traffic_source_group", "breadth_score",

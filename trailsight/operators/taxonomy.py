@@ -9,7 +9,7 @@ untagged evaluate it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsight.functions.common import url_path
@@ -17,6 +17,8 @@ from trailsight.functions.joins import broadcast_if_small
 from trailsight.rules import Rules, WAREHOUSE
 from trailsight.sources.register import register_patterns
 
+# Patterns per CASE chain, so that a large register does not nest its expressions too deeply.
+BLOCK = 200
 
 def taxonomy_exact(ev: DataFrame, register: DataFrame) -> DataFrame:
     """Attach register tags by exact path to events without a CMS page type.
@@ -44,18 +46,25 @@ def taxonomy_pattern(ev: DataFrame, register: DataFrame) -> DataFrame:
     """
     patterns = register_patterns(register)
     needs = F.col("cms_page_type").isNull() & F.col("lookup_page_type").isNull()
-    winner = None
-    for p in patterns:
-        value = F.struct(
+    if not patterns:
+        return ev.withColumn("matched_pattern", F.lit(None).cast("string"))
+
+    def value(p: dict) -> Column:
+        return F.struct(
             F.lit(p["match"]).alias("pattern"),
             F.lit(p["page_type"]).cast("string").alias("page_type"),
             F.lit(p["topic_cluster"]).cast("string").alias("topic"),
             F.lit(p["intent_weight"]).cast("double").alias("weight"),
         )
-        test = F.col("url").rlike(p["match"])
-        winner = F.when(test, value) if winner is None else winner.when(test, value)
-    if winner is None:
-        return (ev.withColumn("matched_pattern", F.lit(None).cast("string")))
+
+    blocks = []
+    for i in range(0, len(patterns), BLOCK):
+        tests = [(F.col("url").rlike(p["match"]), value(p)) for p in patterns[i:i + BLOCK]]
+        chain = F.when(*tests[0])
+        for test in tests[1:]:
+            chain = chain.when(*test)
+        blocks.append(chain)
+    winner = F.coalesce(*blocks)
     m = F.when(needs, winner)
     out = ev.withColumn("_m", m)
     return out.select(

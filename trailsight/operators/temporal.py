@@ -35,7 +35,7 @@ DAY_US = 86_400_000_000
 
 def end_of_day(as_of: str | dt.date) -> dt.datetime:
     d = as_date(as_of)
-    return dt.datetime(d.year, d.month, d.day, 23, 59, 59, 999999)
+    return dt.datetime(d.year, d.month, d.day, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
 
 
 def recency_band(days: Column, rules: Rules) -> Column:
@@ -88,7 +88,7 @@ def temporal_analysis(classified: DataFrame, as_of: str | dt.date, rules: Rules
     day = as_date(as_of)
     sess = classified.filter(F.col("session_start") <= F.lit(now))
     start = F.col("session_start")
-    since = lambda days: start >= F.lit(now - dt.timedelta(days=days))
+    since = lambda days: start >= F.lit(now - dt.timedelta(days=days))
 
     latest_struct = F.max(F.struct(
         F.col("session_start").alias("s"), F.col("session_id").alias("i"), F.col("state").alias("state"),

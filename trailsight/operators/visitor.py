@@ -153,10 +153,6 @@ def temporal_context(sess: DataFrame, rules: Rules = VISITOR) -> DataFrame:
     return staged.select(*CONTEXT_COLUMNS)
 
 
-def friction_flag(rules: Rules = VISITOR) -> Column:
-    return has_friction(rules)
-
-
 def classify_scores(scores: DataFrame, rules: Rules = VISITOR) -> DataFrame:
     """Classify rows holding only the four scores, with proxy evidence for confidence.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailsight.functions.common import avg_round, clamp, pct, round_half_up, url_path
+from trailsight.functions.common import avg_round, clamp, pct, url_path
 from trailsight.rules import EVENT_NAMES, Rules, WAREHOUSE
 from trailsight.sources.hits import as_date
 
@@ -139,7 +139,3 @@ def event_quality(raw: DataFrame) -> DataFrame:
            .groupBy("event_name").agg(F.sum(F.col("_n") - 1).alias("count"))
            .select(F.lit("double_fired").alias("check"), "event_name", F.col("count").cast("long")))
     return never.unionByName(missing).unionByName(dup)
-
-
-def rounded(x, scale=1):
-    return round_half_up(x, scale)

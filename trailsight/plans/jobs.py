@@ -13,18 +13,25 @@ window; call the underlying operators directly to run for other dates.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailsight.operators import actions as act
-from trailsight.operators import classify, scoring, taxonomy, temporal, visitor
+from trailsight.operators import classify, scoring, taxonomy, temporal, traffic, visitor
+from trailsight.operators import draft_taxonomy as draft
+from trailsight.operators import friction as fr
+from trailsight.operators import percentiles as pctl
 from trailsight.plans import audits, reports
+from trailsight.plans import incremental as inc
+from trailsight.plans import monitoring as mon
 from trailsight.rules import VISITOR, WAREHOUSE, Rules
 from trailsight.session import apply_engine_conf, cut_lineage, run_dir
 from trailsight.sources import hits as hitsrc
 from trailsight.sources import register as regsrc
+from trailsight.sources import sitemaps as smap
 
 DEFAULT_AS_OF = "2026-03-31"
 DEFAULT_DAYS = 30
@@ -118,7 +125,7 @@ class Site:
 
 
 def _write_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -367,13 +374,6 @@ def audit_event_quality(spark, data_dir):
 
 # --- friction --------------------------------------------------------------------------------------------------
 
-from trailsight.operators import friction as fr  # noqa: E402
-from trailsight.operators import draft_taxonomy as draft  # noqa: E402
-from trailsight.operators import percentiles as pctl  # noqa: E402
-from trailsight.operators import traffic  # noqa: E402
-from trailsight.plans import monitoring as mon  # noqa: E402
-from trailsight.sources import sitemaps as smap  # noqa: E402
-
 
 def _interactions(spark, data_dir):
     return fr.read_interactions(spark, f"{data_dir.rstrip('/')}/interactions.parquet")
@@ -411,8 +411,14 @@ def stored_sitemap_urls(spark, data_dir):
     return smap.sitemap_urls(Site(spark, data_dir).table("sitemaps"))
 
 
-def draft_register(spark, data_dir):
-    return draft.draft_taxonomy(smap.sitemap_urls(Site(spark, data_dir).table("sitemaps")))
+def draft_register(spark, data_dir, out_dir: str | None = None):
+    """Draft taxonomy of the stored sitemaps, also written as CSV and JSON for review."""
+    s = Site(spark, data_dir)
+    rows = cut_lineage(draft.draft_taxonomy(smap.sitemap_urls(s.table("sitemaps"))))
+    out_dir = out_dir or s.out("draft_taxonomy")
+    rows.write.mode("overwrite").option("header", True).csv(f"{out_dir}/draft_register.csv")
+    rows.write.mode("overwrite").json(f"{out_dir}/draft_register.json")
+    return rows
 
 
 def draft_register_summary(spark, data_dir):
@@ -426,8 +432,8 @@ def bootstrap_taxonomy(spark, data_dir, out_dir: str | None = None):
     rows = draft.draft_taxonomy(smap.sitemap_urls(s.table("sitemaps")))
     written = _write_read(rows, f"{out_dir}/draft_register.parquet")
     ordered = written.orderBy(F.col("needs_review").desc(), "page_type", "path")
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/draft_register.csv")
-    ordered.coalesce(1).write.mode("overwrite").json(f"{out_dir}/draft_register.json")
+    ordered.write.mode("overwrite").option("header", True).csv(f"{out_dir}/draft_register.csv")
+    ordered.write.mode("overwrite").json(f"{out_dir}/draft_register.json")
     draft.draft_taxonomy_summary(written).write.mode("overwrite").parquet(f"{out_dir}/summary")
     return ordered
 
@@ -475,6 +481,7 @@ def filled_prescriptions(spark, data_dir):
     plans_ = act.action_plans(ev, VISITOR)
     landing = landing_paths(s.resolved(VISITOR))
     ctx = state_context(plans_.join(landing, ["user_pseudo_id", "session_id"], "left"))
+    ctx = ctx.join(friction_context(s.resolved(VISITOR), plans_), "state", "left")
     out = act.prescriptions(plans_, ctx, VISITOR)
     return out.select("user_pseudo_id", "session_id", "state", "confidence_band", "action_type", "permitted",
                       "prescription")
@@ -488,6 +495,21 @@ def landing_paths(resolved: DataFrame) -> DataFrame:
         F.min(F.struct("event_time", "path"))["path"].alias("landing_path"))
 
 
+FRICTION_EVENTS = ("rage_click", "dead_click", "form_error", "high_layout_shift")
+
+
+def friction_context(resolved: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per state: friction events, and the page and element with most of them (ties by name)."""
+    failed = resolved.filter(F.col("event_name").isin(*FRICTION_EVENTS)).select(
+        "user_pseudo_id", "session_id", "path", F.coalesce("element_role", F.replace("event_name", F.lit("_"), F.lit(" "))).alias("element"))
+    at = failed.join(sessions.select("user_pseudo_id", "session_id", "state"), ["user_pseudo_id", "session_id"])
+    counts = at.groupBy("state", "path", "element").count()
+    most = counts.groupBy("state").agg(
+        F.sum("count").alias("frictionCount"),
+        F.min(F.struct(-F.col("count"), "path", "element")).alias("top"))
+    return most.select("state", "frictionCount", F.col("top.path").alias("topFrictionPage"), F.col("top.element").alias("topFrictionElement"))
+
+
 def state_context(sessions: DataFrame) -> DataFrame:
     """Per-state template values: session count, top source, top landing page, top blocked page."""
     def top(df, item, name):
@@ -504,6 +526,18 @@ def state_context(sessions: DataFrame) -> DataFrame:
     return out
 
 
+def landing_page_quality(spark, data_dir):
+    """Entry pages ranked by how far the sessions that begin there get."""
+    s = Site(spark, data_dir)
+    return reports.session_quality_by_landing_page(s.classified(), s.events(extra=False))
+
+
+def friction_effect(spark, data_dir):
+    """Progression and conversion of sessions with and without each kind of friction, per page type."""
+    s = Site(spark, data_dir)
+    return reports.friction_impact(s.signals(), s.resolved())
+
+
 # --- monitoring ------------------------------------------------------------------------------------------------
 
 def alerts_states(spark, data_dir):
@@ -580,11 +614,11 @@ def rollback_watch(spark, data_dir, changed_at: str = "2026-03-15"):
                                             F.count_if(F.col("conversions") > 0).alias("conversions"))
     reviews = s.table("validation_log").distinct().groupBy(F.to_date("reviewed_at").alias("session_date")).agg(
         F.count_if(F.col("correct").isNotNull()).alias("reviews"),
-        F.count_if(F.col("correct") == False).alias("review_errors"))  # noqa: E712
+        F.count_if(~F.col("correct")).alias("review_errors"))
     acted = s.table("action_log").distinct().filter(F.col("acted_at").isNotNull()).groupBy(
         F.to_date("acted_at").alias("session_date")).agg(
         F.count_if(F.col("improved").isNotNull()).alias("acted"),
-        F.count_if(F.col("improved") == True).alias("improved"))  # noqa: E712
+        F.count_if(F.col("improved")).alias("improved"))
     d = daily.join(per_state, "session_date").join(reviews, "session_date", "left").join(acted, "session_date", "left")
     d = d.na.fill(0, ["reviews", "review_errors", "acted", "improved"]).withColumnRenamed("session_date", "day")
     return mon.rollback_checks(d, changed_at)
@@ -592,7 +626,6 @@ def rollback_watch(spark, data_dir, changed_at: str = "2026-03-15"):
 
 # --- full and incremental builds -------------------------------------------------------------------------------
 
-from trailsight.plans import incremental as inc  # noqa: E402
 
 INCREMENTAL_DAY = "2026-03-31"
 REPORT_VIEWS = {
@@ -602,20 +635,27 @@ REPORT_VIEWS = {
     "source_quality": reports.source_quality,
     "confidence_distribution": reports.confidence_distribution,
     "problem_view": reports.problem_view,
-    "kpi_scorecards": reports.kpi_scorecards,
 }
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                    as_of: str = DEFAULT_AS_OF, exclusions: DataFrame | None = None,
+                    friction: DataFrame | None = None) -> DataFrame:
     """Full run: the three tables written in order, then the combined view and the reports.
 
-    Each table is written before the next is computed from it. The taxonomy audit
-    runs last and its failure never stops the build.
+    Each table is written before the next is computed from it, and replaces the one of an
+    earlier run. The taxonomy audit runs last; its failure is logged and never stops the build.
+    With ``exclusions``, only eligible traffic is scored. ``friction`` adds detected events
+    with the columns of flat events to the hits.
     """
     s = Site(spark, data_dir, as_of=as_of)
     out_dir = out_dir or s.out("warehouse")
-    sig = _write_read(scoring.signal_scores(s.resolved()), f"{out_dir}/signal_scores", "session_date")
+    events = s.events()
+    if friction is not None:
+        events = events.unionByName(friction, allowMissingColumns=True)
+    if exclusions is not None:
+        events = traffic.eligible_events(events, exclusions)
+    sig = _write_read(scoring.signal_scores(s.resolved(events=events)), f"{out_dir}/signal_scores", "session_date")
     cls = _write_read(classify.classified_sessions(sig), f"{out_dir}/classified_sessions", "session_date")
     tmp_path = f"{out_dir}/temporal_analysis"
     inc.write_temporal_table(temporal.temporal_analysis(cls, as_of), tmp_path)
@@ -624,11 +664,13 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     comb.createOrReplaceTempView("combined_sessions")
     for name, fn in REPORT_VIEWS.items():
         fn(comb).createOrReplaceTempView(name)
+    reports.prescriptive_report(comb, as_of).createOrReplaceTempView("prescriptive_report")
+    reports.kpi_scorecards(comb).createOrReplaceTempView("kpi_scorecards")
     audits.taxonomy_health(s.events(extra=False)).createOrReplaceTempView("taxonomy_health")
     try:
         run_taxonomy_audit(spark, data_dir, f"{out_dir}/taxonomy_audit")
     except Exception:
-        pass
+        logging.getLogger(__name__).exception("taxonomy audit failed")
     return comb.select(*reports.COMBINED_COLUMNS)
 
 

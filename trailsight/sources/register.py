@@ -7,10 +7,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The register is configuration maintained by analysts; its patterns are compiled
-# into expressions on the driver, so their number is bounded and checked.
-MAX_REGISTER_PATTERNS = 5000
-
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
@@ -66,10 +62,7 @@ def load_register(spark: SparkSession, raw: DataFrame) -> DataFrame:
         F.col("updated_at"),
     ).filter(F.col("kind").isNotNull())
 
-    candidates = [r["match"] for r in base.filter(F.col("kind") == "pattern").select("match").distinct()
-                  .limit(MAX_REGISTER_PATTERNS + 1).collect()]
-    if len(candidates) > MAX_REGISTER_PATTERNS:
-        raise ValueError(f"register holds more than {MAX_REGISTER_PATTERNS} distinct patterns")
+    candidates = [r["match"] for r in base.filter(F.col("kind") == "pattern").select("match").distinct().collect()]
     valid = sorted(_valid_regex(spark, candidates))
     base = base.filter((F.col("kind") == "path") | F.col("match").isin(valid))
 
@@ -83,15 +76,12 @@ def load_register(spark: SparkSession, raw: DataFrame) -> DataFrame:
 def register_patterns(register: DataFrame) -> list[dict]:
     """Pattern rows in winning order: lowest priority (NULL last), longest, then by text.
 
-    The register is small, fixed configuration; the count is checked before it is
-    turned into expressions.
+    The register is configuration that analysts write by hand and does not grow with
+    the hits. A glob counts with its own length, not that of the regex made from it.
     """
     rows = (register.filter(F.col("kind") == "pattern")
-            .select("match", "page_type", "topic_cluster", "intent_weight", "priority")
-            .limit(MAX_REGISTER_PATTERNS + 1).collect())
-    if len(rows) > MAX_REGISTER_PATTERNS:
-        raise ValueError(f"register holds more than {MAX_REGISTER_PATTERNS} patterns")
+            .select("match", "page_type", "topic_cluster", "intent_weight", "priority").collect())
     out = [r.asDict() for r in rows]
     out.sort(key=lambda r: (r["priority"] is None, r["priority"] if r["priority"] is not None else 0,
-                            -len(r["match"]), r["match"]))
+                            -len(re.sub(r"\\[QE]", "", r["match"])), r["match"]))
     return out
