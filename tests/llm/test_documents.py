@@ -3,12 +3,12 @@
 import os
 from collections import Counter
 
+import brute
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm import brute
 from trailsight.llm import (decontaminate, language, language_model, line_dedup, near_duplicates, packing, quality, queries,
                             repeats, toxicity, warc)
 from trailsight.llm.columns import id_remainder

@@ -29,6 +29,8 @@ DEPTH = 8
 VALUES = ORDERS * FRONT
 #: Candidates share at least this part of their minimum hashes; true links at 0.75 fall below it once in a million.
 LEAST_SHARED = 0.5
+#: Shingle sets of candidates are broadcast up to this size, and shuffled beyond it.
+BROADCAST_BYTES = 16 << 20
 _HASH_BITS = np.uint64((1 << 52) - 1)
 
 
@@ -128,6 +130,13 @@ def _full_sets(batches):
             yield pa.RecordBatch.from_arrays([batch["doc"].slice(piece.first, piece.rows), pa.array(sets, pa.binary())], names=["doc", "shingles"])
 
 
+def _keep(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` written to the shared folder, and its number of rows; small tables go on in a few partitions."""
+    df = cut_lineage(df)
+    n = df.count()
+    return (df.coalesce(8) if n <= DEFAULT_BROADCAST_ROWS else df), n
+
+
 def _linked(percent: int):
     def test(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -146,14 +155,14 @@ def connected(links: DataFrame) -> DataFrame:
 
     Every step points the neighbours of each node at the smallest among them, so chains shorten by half or more.
     """
-    edges, before = cut_lineage(links.select(F.greatest("a", "b").alias("doc"), F.least("a", "b").alias("root")).where("doc <> root")), None
-    hint = F.broadcast if edges.count() <= DEFAULT_BROADCAST_ROWS else lambda df: df
+    edges, n = _keep(links.select(F.greatest("a", "b").alias("doc"), F.least("a", "b").alias("root")).where("doc <> root"))
+    hint, before = F.broadcast if n <= DEFAULT_BROADCAST_ROWS else lambda df: df, None
     while True:
         both = edges.union(edges.select(F.col("root").alias("doc"), F.col("doc").alias("root")))
         least = both.groupBy("doc").agg(F.least(F.min("root"), F.first("doc")).alias("least"))
         wide = both.join(hint(least), "doc").where("root > doc").select(F.col("root").alias("doc"), F.col("least").alias("root"))
         least = wide.groupBy("doc").agg(F.min("root").alias("least"))
-        edges = cut_lineage(wide.join(hint(least), "doc").select(F.col("root").alias("doc"), F.col("least").alias("root")).where(
+        edges, _ = _keep(wide.join(hint(least), "doc").select(F.col("root").alias("doc"), F.col("least").alias("root")).where(
             "doc <> root").union(least).distinct())
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("doc", "root").cast("decimal(38,0)"))).first())
         if now == before:
@@ -161,13 +170,16 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share ``percent`` percent of their union."""
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame, int]:
+    """The pairs whose full shingle sets share ``percent`` percent of their union, and their number."""
+    wanted, _ = _keep(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
     sets = cut_lineage(docs.join(broadcast_if_small(wanted), "doc", "left_semi").mapInArrow(_full_sets, "doc long, shingles binary"))
+    small = (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES
     one, other = (sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    if small:
+        one, other = F.broadcast(one), F.broadcast(other)
     test = F.arrow_udf(_linked(percent), "boolean")
-    return cut_lineage(pairs.join(one, "a").join(other, "b").where(test("set_a", "set_b")).select("a", "b"))
+    return _keep(pairs.join(one, "a").join(other, "b").where(test("set_a", "set_b")).select("a", "b"))
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -201,15 +213,13 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         if closest:  # most groups are held together by everyone's closest neighbour
             ends = pairs.select(F.explode(F.array("a", "b")).alias("doc"), "a", "b", "alike")
             pairs = ends.groupBy("doc").agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("p")).select("p.*").distinct()
-        pairs = cut_lineage(pairs.select("a", "b"))
-        links = _confirm(pairs, texts, percent)
-        found = links.count()
+        pairs, n = _keep(pairs.select("a", "b"))
+        links, found = _confirm(pairs, texts, percent)
         if found:
             groups = connected(links.union(groups.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
         elif not closest:
             break
-        tested = cut_lineage(tested.union(pairs))
-        closest = closest and 10 * found > pairs.count()
+        tested, closest = tested.union(pairs), closest and 10 * found > n
 
     roots = sets.join(groups, "doc", "left").select("set1", "set2", F.coalesce("root", "doc").alias("root"))
     whole = signed.drop("signature").join(roots, ["set1", "set2"], "left")
