@@ -13,7 +13,7 @@ from trailsight.llm.textbytes import Piece, SpanHashes, repeat_ranges
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Endings that stay one word with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_CACHE_BITS, _CACHE_IDS = 21, 16 << 20
+_CACHE_BITS, _CACHE_IDS = 20, 4 << 20
 
 
 def _character_kinds() -> np.ndarray:

@@ -21,6 +21,8 @@ HASHED = 256
 AXES, BITS = 3, 16
 #: Low bits of a sort key that tell documents of one place apart.
 TIE_BITS = 15
+#: Documents whose tokens are cut into pieces at a time.
+CUT_ROWS = 500
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -91,7 +93,7 @@ def _running_start(batches):
 
 def _cut(length: int):
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
             first, n = batch["at"].to_numpy(), batch["doc_tokens"].to_numpy()
             sequences = (first + n - 1) // length - first // length + 1
             doc = np.repeat(np.arange(len(n)), sequences)
