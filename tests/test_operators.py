@@ -8,6 +8,13 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
+from trailsight.functions.common import ratio_round
+from trailsight.operators.taxonomy import taxonomy_pattern
+from trailsight.operators.temporal import end_of_day
+from trailsight.plans.incremental import _replace_partitions
+from trailsight.plans.reports import friction_impact, session_quality_by_landing_page
+from trailsight.sources.register import load_register
+from trailsight.sources.sitemaps import page_metadata
 from trailsight.operators import classify, draft_taxonomy, friction, percentiles, scoring, traffic, visitor
 from trailsight.rules import VISITOR, WAREHOUSE
 
@@ -293,3 +300,49 @@ def test_traffic_source_rules(spark):
     df = spark.createDataFrame([(u, r) for u, r, _ in cases], "url string, ref string")
     got = [x[0] for x in df.select(traffic.classify_source(F.col("url"), F.col("ref"))).collect()]
     assert got == [c[2] for c in cases]
+
+
+def test_rounding_is_exact_for_large_groups(spark):
+    df = spark.sql("SELECT 5000000L AS a, 10000001L AS b UNION ALL SELECT 1L, 2L UNION ALL SELECT 1L, 0L")
+    assert [r[0] for r in df.select(ratio_round("a", "b")).collect()] == [0, 1, None]
+
+
+def test_reports_end_their_day_in_utc():
+    assert end_of_day("2026-03-31").isoformat() == "2026-03-31T23:59:59.999999+00:00"
+
+
+def test_register_may_hold_thousands_of_patterns(spark):
+    rows = [(None, f"/section{i}/", "guide", None, None, i, None) for i in range(1000)]
+    schema = "url_path string, url_pattern string, page_type string, topic_cluster string, intent_weight double, priority int, updated_at date"
+    register = load_register(spark, spark.createDataFrame(rows, schema))
+    ev = spark.createDataFrame([("https://a.example/section999/x", None, None)], "url string, cms_page_type string, lookup_page_type string")
+    ev = ev.withColumn("lookup_topic", F.lit(None).cast("string")).withColumn("lookup_intent_weight", F.lit(None).cast("double"))
+    assert taxonomy_pattern(ev, register).first()["matched_pattern"] == "/section999/"
+
+
+def test_page_metadata_keeps_apostrophes(spark):
+    html = """<body class='x' data-page-type="Guide" data-page-topic="what's new">"""
+    page = spark.createDataFrame([(1, "https://a.example/x", 200, html)], "page_id long, page_url string, http_status int, html string")
+    assert page_metadata(page).first()["page_topic"] == "what's new"
+
+
+def test_emptied_partition_keeps_no_old_row(spark, tmp_path):
+    target, row = f"file://{tmp_path}/t", "id long, day string"
+    spark.createDataFrame([(1, "a"), (2, "b")], row).write.partitionBy("day").parquet(target)
+    moved = spark.createDataFrame([(1, "b"), (2, "b")], row)
+    _replace_partitions(spark, target, moved, "day", f"file://{tmp_path}/s", spark.createDataFrame([("a",), ("b",)], "day string"))
+    assert sorted(map(tuple, spark.read.parquet(target).select("id", "day").collect())) == [(1, "b"), (2, "b")]
+
+
+def test_entry_pages_and_friction_effect(spark):
+    # made-up sessions: two enter at /a, one of them meets a dead click there
+    events = spark.createDataFrame([("u", 1, "page_view", 1, "https://x.example/a/?q=1"), ("u", 1, "dead_click", 2, "https://x.example/a/"),
+                                    ("u", 2, "page_view", 1, "https://x.example/a"), ("v", 1, "page_view", 1, "mailto:x")],
+                                   "user_pseudo_id string, session_id long, event_name string, event_time long, url string")
+    sessions = spark.createDataFrame([("u", 1, "Evaluator", "evaluation", 2, 1), ("u", 2, "Scanner", "discovery", 5, 0), ("v", 1, "Scanner", "discovery", 1, 0)],
+                                     "user_pseudo_id string, session_id long, state string, lifecycle_phase string, progression_score int, conversions long")
+    sessions = sessions.withColumns({f"{s}_score": F.col("progression_score") for s in ("breadth", "depth", "clustering")})
+    pages = session_quality_by_landing_page(sessions, events).select("landing_path", "sessions", "avg_depth", "evaluator_plus_rate", "quality_rank")
+    assert sorted(map(tuple, pages.collect()), key=lambda r: r[-1]) == [("/a", 2, 3.5, 50.0, 1), (None, 1, 1.0, 0.0, 2)]
+    effect = friction_impact(sessions, events.withColumn("page_type", F.lit(" Guide"))).where("friction_kind = 'dead_click'")
+    assert [tuple(r)[2:] for r in effect.collect()] == [(1, 2, 2.0, 3.0, 100.0, 0.0)]
