@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 512 << 10
 
 #: Every byte, with A-Z lower-cased.
 LOWER = np.arange(256, dtype=np.uint8)
