@@ -55,7 +55,10 @@ def _vectors(texts: pa.Array):
 
 
 def features(texts: pa.Array) -> pa.Array:
-    return pa.array([v.tolist() for v in _vectors(texts)], pa.list_(pa.float32()))
+    values = np.empty((len(texts), DIMENSIONS), np.float32)
+    for row, vector in zip(values, _vectors(texts)):
+        row[:] = vector
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, DIMENSIONS), pa.int32()), pa.array(values.ravel()))
 
 
 class Machines(NamedTuple):
