@@ -139,4 +139,6 @@ def predict_language(spark, model: LanguageModel | None, text: Column) -> Column
 
     # texts without a letter reach the function as null, so it need not look at them
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.when(lettered, F.arrow_udf(predict, "struct<lang:string,score:double>")(text)).otherwise(unknown)
+    # marked as not deterministic, so that a filter on the result does not predict every text a second time
+    found = F.arrow_udf(predict, "struct<lang:string,score:double>").asNondeterministic()(text)
+    return F.when(lettered, found).otherwise(unknown)
