@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsight.llm.bytebpe import shared_tokenizer
-from trailsight.llm.textbytes import pieces, repeat_ranges
+from trailsight.llm.textbytes import pieces, release_memory, repeat_ranges
 from trailsight.session import run_dir
 
 HASHED = 256
 AXES, BITS = 3, 16
 #: Low bits of a sort key that tell documents of one place apart.
 TIE_BITS = 15
-#: Documents whose tokens are cut into pieces at a time.
+#: Documents whose tokens are handled at a time once they are sorted.
 CUT_ROWS = 500
 
 
@@ -80,10 +80,16 @@ def _tokenize(tokenizer_file: str, end_id: int, edges: np.ndarray):
     return run
 
 
+def _slices(batches):
+    return (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS))
+
+
 def _running_start(batches):
     """Add the number of tokens that come before each document in its partition."""
+    shared_tokenizer.cache_clear()  # all texts are tokenized by now
+    release_memory()
     total = 0
-    for batch in batches:
+    for batch in _slices(batches):
         n = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // 4
         ends = total + np.cumsum(n)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - n), pa.array(n)],
@@ -93,7 +99,7 @@ def _running_start(batches):
 
 def _cut(length: int):
     def run(batches):
-        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
+        for batch in _slices(batches):
             first, n = batch["at"].to_numpy(), batch["doc_tokens"].to_numpy()
             sequences = (first + n - 1) // length - first // length + 1
             doc = np.repeat(np.arange(len(n)), sequences)

@@ -6,6 +6,7 @@ null text is an empty text. A piece never cuts a document, so it is larger than
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -56,6 +57,13 @@ class Piece(NamedTuple):
         return len(self.bounds) - 1
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; an idle Python worker would otherwise hold the peak of its last task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[Piece]:
     """The column's documents in order, in runs of about ``limit`` bytes and ``rows`` documents at most."""
     if not len(column):
@@ -69,6 +77,7 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> I
         last = min(last, first + rows)
         yield Piece(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    release_memory()
 
 
 def words(piece: Piece, inside: np.ndarray, data: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
