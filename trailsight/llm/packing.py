@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsight.llm.bytebpe import shared_tokenizer
-from trailsight.llm.textbytes import pieces, release_memory, repeat_ranges
+from trailsight.llm.textbytes import pieces, release_memory
 from trailsight.session import run_dir
 
 HASHED = 256
@@ -22,7 +22,7 @@ AXES, BITS = 3, 16
 #: Low bits of a sort key that tell documents of one place apart.
 TIE_BITS = 15
 #: Documents whose tokens are handled at a time once they are sorted.
-CUT_ROWS = 500
+SLICE_ROWS = 500
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -80,16 +80,12 @@ def _tokenize(tokenizer_file: str, end_id: int, edges: np.ndarray):
     return run
 
 
-def _slices(batches):
-    return (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS))
-
-
 def _running_start(batches):
     """Add the number of tokens that come before each document in its partition."""
     shared_tokenizer.cache_clear()  # all texts are tokenized by now
     release_memory()
     total = 0
-    for batch in _slices(batches):
+    for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
         n = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // 4
         ends = total + np.cumsum(n)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - n), pa.array(n)],
@@ -97,23 +93,20 @@ def _running_start(batches):
         total = int(ends[-1]) if len(ends) else total
 
 
-def _cut(length: int):
-    def run(batches):
-        for batch in _slices(batches):
-            first, n = batch["at"].to_numpy(), batch["doc_tokens"].to_numpy()
-            sequences = (first + n - 1) // length - first // length + 1
-            doc = np.repeat(np.arange(len(n)), sequences)
-            sequence = repeat_ranges(first // length, sequences)
-            begin = np.maximum(sequence * length, first[doc])
-            end = np.minimum((sequence + 1) * length, first[doc] + n[doc])
-            start = begin - first[doc]
-            texts = batch["ids"].to_pylist()
-            ids = [texts[d][4 * a:4 * b] for d, a, b in zip(doc, start, start + end - begin)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(end - begin), pa.array(n[doc]),
-                 pa.array(sequence), pa.array(begin - sequence * length), pa.array(ids, pa.binary())],
-                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-    return run
+def _cut(placed: DataFrame, length: int) -> DataFrame:
+    """One row per piece: documents are cut wherever a sequence is full."""
+    at, n = F.col("at"), F.col("doc_tokens")
+
+    def piece(sequence):
+        start = F.greatest(sequence * length - at, F.lit(0))
+        size = F.least((sequence + 1) * length - at, n) - start
+        ids = F.substring("ids", (4 * start + 1).cast("int"), (4 * size).cast("int"))
+        return F.struct(start.alias("start"), size.alias("length"), sequence.alias("sequence_id"),
+                        (at + start - sequence * length).alias("offset"), ids.alias("ids"))
+
+    sequences = F.sequence(F.expr(f"at div {length}"), F.expr(f"(at + doc_tokens - 1) div {length}"))
+    cut = placed.select("doc_id", "doc_tokens", F.explode(F.transform(sequences, piece)).alias("piece"))
+    return cut.select("doc_id", "piece.start", "piece.length", "doc_tokens", "piece.sequence_id", "piece.offset", "piece.ids")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0, doc_id: str = "doc_id",
@@ -148,5 +141,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
         total += row["n"]
     bases = spark.createDataFrame(starts, "part int, base long")
     placed = stored.join(F.broadcast(bases), "part").select("doc_id", "ids", "doc_tokens", (F.col("base") + F.col("before")).alias("at"))
-    return placed.mapInArrow(_cut(length), f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, "
-                                           "offset long, ids binary")
+    return _cut(placed, length)
