@@ -1,6 +1,7 @@
 """Every document operator against a plain version of it, on odd rows, on an empty table and on generated documents."""
 
 import os
+import random
 from collections import Counter
 
 import brute
@@ -42,6 +43,18 @@ def test_near_duplicates_of_many_copies_stay_one_group(spark):
     assert rows(groups) == Counter(brute.near_duplicates(docs))
 
 
+def test_near_duplicates_behind_look_alikes_are_found(spark):
+    draw, template = random.Random(3), [f"word{i}" for i in range(200)]
+    docs = []
+    for i in range(400):  # made-up variants of one text; most pairs are just too different to be linked
+        words = list(template)
+        for k in draw.sample(range(200), draw.randint(4, 7)):
+            words[k] = f"own{i}"
+        docs.append((i, " ".join(words)))
+    groups = near_duplicates.group_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert rows(groups) == Counter(brute.near_duplicates(docs))
+
+
 def test_connected_follows_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80)], "a long, b long")
     assert rows(near_duplicates.connected(links)) == Counter([(i, 1) for i in range(2, 41)] + [(90, 80)])

@@ -4,8 +4,9 @@ Each document's word shingles give a signature of minimum hashes. The forest sor
 two documents share a long prefix they are likely similar. A document is compared with its nearest neighbours that belong
 to another group, on both sides and in every order, however deep the shared prefix is there: in thin regions a short prefix
 is enough, in dense ones only the closest are met. Candidates are confirmed on their full shingle sets, groups that turn out
-to be linked are joined, and the search goes on between the remaining groups until it finds no more links. Work therefore
-grows with the documents, not with the pairs in a group.
+to be linked are joined, and the search goes on between the remaining groups until it finds no more links. This joins most of
+every group without comparing all of its pairs. At last, all documents that begin alike in some order and are still in
+different groups are compared on their full shingle sets, so that no look-alike between two documents can hide their link.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ DEPTH = 8
 VALUES = ORDERS * FRONT
 #: Candidates share at least this part of their minimum hashes; true links at 0.75 fall below it once in a million.
 LEAST_SHARED = 0.5
+#: Rows with the same front are compared in chunks of this size.
+CHUNK = 1024
 #: Shingle sets of candidates are broadcast up to this size, and shuffled beyond it.
 BROADCAST_BYTES = 16 << 20
 _HASH_BITS = np.uint64((1 << 52) - 1)
@@ -130,6 +133,52 @@ def _full_sets(batches):
             yield pa.RecordBatch.from_arrays([batch["doc"].slice(piece.first, piece.rows), pa.array(sets, pa.binary())], names=["doc", "shingles"])
 
 
+def _whole_cells(batches):
+    """The rows of a partition sorted by cell, in tables that end where a cell ends."""
+    waiting = []
+    for batch in batches:
+        if not len(cell := batch["cell"].to_numpy()):
+            continue
+        last = int(np.searchsorted(cell, cell[-1]))
+        if last or waiting and waiting[0]["cell"][0].as_py() != cell[-1]:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _links_in_cells(percent: int):
+    """Links that join the groups of each cell; a pair whose groups are joined already is left out."""
+    def run(batches):
+        for table in _whole_cells(batches):
+            cell, label, doc = (table[c].to_numpy() for c in ("cell", "label", "doc"))
+            sets = table["shingles"].to_pylist()
+            sizes = np.array([len(x) // 8 for x in sets])
+            bounds = np.append(0, np.cumsum(sizes))
+            known, shingles = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+            marked, found = np.zeros(len(known), np.int64), []
+            group = np.unique(label, return_inverse=True)[1]
+            ends = np.searchsorted(cell, cell, "right")
+            change = np.flatnonzero(np.append((cell[1:] != cell[:-1]) | (label[1:] != label[:-1]), True)) + 1
+            # rows are sorted by cell and group: partners stand between the end of the row's group and the end of its cell
+            for row, (begin, end) in enumerate(zip(change[np.searchsorted(change, np.arange(len(doc)), "right")], ends)):
+                if begin == end:
+                    continue
+                own = shingles[bounds[row]:bounds[row + 1]]
+                marked[own] = 1
+                common = np.add.reduceat(marked[shingles[bounds[begin]:bounds[end]]], bounds[begin:end] - bounds[begin])
+                marked[own] = 0
+                linked = begin + np.flatnonzero(100 * common >= percent * (sizes[row] + sizes[begin:end] - common))
+                for other in linked:
+                    if group[other] != group[row]:
+                        found.append((doc[row], doc[other]))
+                        group[group == group[other]] = group[row]
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+    return run
+
+
 def _keep(df: DataFrame) -> tuple[DataFrame, int]:
     """``df`` written to the shared folder, and its number of rows; small tables go on in a few partitions."""
     df = cut_lineage(df)
@@ -182,6 +231,27 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame
     return _keep(pairs.join(one, "a").join(other, "b").where(test("set_a", "set_b")).select("a", "b"))
 
 
+def _remaining_links(labelled: DataFrame, docs: DataFrame, percent: int, parts: int) -> tuple[DataFrame, int]:
+    """Links between all documents that share a front in some order and are in different groups, and their number.
+
+    The rows of a front are dealt out in chunks and every two chunks meet in a cell, so no task has to hold a large front.
+    """
+    rows = labelled.select("doc", "label", F.xxhash64("tree", F.substring("key", 1, 4 * FRONT)).alias("front"))
+    mixed = cut_lineage(rows.groupBy("front").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"), F.min("label").alias("least"), F.max("label").alias("most"))
+                        .where("least < most").select("front", "chunks"))
+    rows = cut_lineage(rows.join(broadcast_if_small(mixed), "front").withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks")).select(
+        "doc", "label", "front", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")))
+    cells = rows.select("doc", "label", F.xxhash64("front", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
+    wanted = cut_lineage(cells.select("doc").distinct())
+    sets = cut_lineage(docs.join(broadcast_if_small(wanted), "doc", "left_semi").mapInArrow(_full_sets, "doc long, shingles binary").where(
+        F.length("shingles") > 0).distinct())
+    if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:  # then no set is shuffled, however many cells it is in
+        cells = cells.repartition(parts, "cell").join(F.broadcast(sets), "doc")
+    else:
+        cells = cells.join(sets, "doc").repartition(parts, "cell")
+    return _keep(cells.sortWithinPartitions("cell", "label").mapInArrow(_links_in_cells(percent), "a long, b long").distinct())
+
+
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -218,6 +288,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         if found:
             groups = connected(links.union(groups.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
         elif not closest:
+            links, found = _remaining_links(labelled, texts, percent, parts)
+            if found:
+                groups = connected(links.union(groups.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
             break
         tested, closest = tested.union(pairs), closest and 10 * found > n
 
