@@ -43,6 +43,18 @@ def test_near_duplicates_of_many_copies_stay_one_group(spark):
     assert rows(groups) == Counter(brute.near_duplicates(docs))
 
 
+def test_near_duplicates_meet_across_partitions(spark):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    words = [f"word{i}" for i in range(60)]
+    docs = [(1, " ".join(words)), (2, " ".join(words[:-1]))]
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        groups = rows(near_duplicates.group_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert groups == Counter(brute.near_duplicates(docs))
+
+
 def test_near_duplicates_behind_look_alikes_are_found(spark):
     draw, template = random.Random(3), [f"word{i}" for i in range(200)]
     docs = []

@@ -94,12 +94,12 @@ def _same_front(table: pa.Table) -> np.ndarray:
 
 
 def _with_neighbours(batches):
-    """Rows of a sorted partition that share their front with a neighbour."""
+    """Rows of a sorted partition that share their front with a neighbour, or may share it with one in the next partition."""
     if not (batches := list(batches)):
         return
     table = pa.Table.from_batches(batches)
     same = _same_front(table)
-    yield from table.filter(pa.array(np.append(same, False) | np.append(False, same))).to_batches()
+    yield from table.filter(pa.array(np.append(same, True) | np.append(True, same))).to_batches()
 
 
 def _candidates(batches):
