@@ -67,6 +67,12 @@ def test_near_duplicates_behind_look_alikes_are_found(spark):
     assert rows(groups) == Counter(brute.near_duplicates(docs))
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, text), (4, text), (3, text), (3, text), (3, "another text"), (None, "third"), (None, "third")], "doc_id long, text string")
+    assert rows(near_duplicates.drop_near_duplicates(docs)) == Counter([(3, text), (3, "another text"), (None, "third")])
+
+
 def test_connected_follows_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80)], "a long, b long")
     assert rows(near_duplicates.connected(links)) == Counter([(i, 1) for i in range(2, 41)] + [(90, 80)])

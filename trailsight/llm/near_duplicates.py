@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trailsight.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from trailsight.llm.columns import free_name
 from trailsight.llm.textbytes import LOWER, NOT_SPACE, SpanHashes, mix, pieces, window_hashes, words
-from trailsight.session import cut_lineage
+from trailsight.session import cut_lineage, run_dir
 
 SHINGLE = 5
 ORDERS = 24
@@ -301,6 +301,17 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates; all columns stay. Rows without an id stay too."""
-    gone = group_near_duplicates(docs, doc_id, text, percent).where(~F.col("kept")).select(F.col("doc_id").alias(name := free_name(docs, "gone_id"))).distinct()
-    return docs.join(broadcast_if_small(cut_lineage(gone)), F.col(doc_id) == F.col(name), "left_anti")
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id; all columns stay.
+
+    Every row is a document of its own, also if it repeats another row's id or has none. The rows are numbered and written to
+    the shared folder first, so that each keeps its number.
+    """
+    spark, row, folder = docs.sparkSession, free_name(docs, "row"), run_dir(docs.sparkSession, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = cut_lineage(group_near_duplicates(numbered, row, text, percent).select(F.col("doc_id").alias("row"), "component_id"))
+    members = numbered.select(F.col(row).alias("row"), F.col(doc_id).alias("id")).join(groups, "row")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    first = members.groupBy("component_id").agg(F.min(order)["row"].alias("first"))
+    gone = groups.join(first, "component_id").where("row <> first").select(F.col("row").alias(name := free_name(numbered, "gone_row")))
+    return numbered.join(broadcast_if_small(cut_lineage(gone)), F.col(row) == F.col(name), "left_anti").select(docs.columns)
