@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsight.llm import decontaminate, language, language_model, line_dedup, near_duplicates, packing, quality, repeats, toxicity, warc
+from trailsight.llm import decontaminate, language, language_model, line_dedup, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
 from trailsight.llm.columns import id_remainder
 from trailsight.session import run_dir
 
@@ -91,3 +91,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact or near copies of each other, and the one of each group to keep."""
     return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents"))
+
+
+def documents_in_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written to flat token files and read back: the place, length and checksum of each one's tokens."""
+    vocabulary, folder = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), run_dir(spark, "tokens")
+    token_files.write_token_files(table(spark, data_dir, "documents"), folder, vocabulary, end_id=2)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
