@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsight.llm import decontaminate, language, language_model, line_dedup, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
+from trailsight.llm import decontaminate, hard_negatives, language, language_model, line_dedup, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
 from trailsight.llm.columns import id_remainder
 from trailsight.session import run_dir
 
@@ -98,3 +98,10 @@ def documents_in_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary, folder = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), run_dir(spark, "tokens")
     token_files.write_token_files(table(spark, data_dir, "documents"), folder, vocabulary, end_id=2)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of the labels is moved on by one, as if mislabelled."""
+    vectors = table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, label=label)
