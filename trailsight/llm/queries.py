@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsight.llm import decontaminate, hard_negatives, language, language_model, line_dedup, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
+from trailsight.llm import alignment, decontaminate, hard_negatives, language, language_model, line_dedup, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
 from trailsight.llm.columns import id_remainder
 from trailsight.session import run_dir
 
@@ -105,3 +105,11 @@ def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, label=label)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, with the hash of the groups that both agree on."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_tokenizers(table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
