@@ -53,7 +53,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = id_remainder(F.col("doc_id"), 5) == 0
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull() & ~held_out)
-    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
