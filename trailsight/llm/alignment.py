@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from sentencepiece import SentencePieceProcessor
 
-from trailsight.llm.bytebpe import ByteTokenizer
+from trailsight.llm.bytebpe import ByteTokenizer, WordTokenizer
 from trailsight.llm.textbytes import pieces, release_memory
 from trailsight.session import run_dir
 
@@ -61,18 +61,44 @@ class Vocabulary:
         return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(data.to_pylist()), kind).astype(np.uint32))
 
 
+class PieceTokenizer(WordTokenizer):
+    """Gives the ids of ``SentencePieceProcessor.encode(text)`` for texts that have a space put before them.
+
+    Words begin at the first of the spaces before them. The model must have no piece with a space after another character.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.model = SentencePieceProcessor(model_file=path)
+        pieces_ = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        if any("\u2581" in p.lstrip("\u2581") for p in pieces_):
+            raise ValueError(f"{path} has pieces that go on after a word's end")
+        self.space = self.model.piece_to_id("\u2581")
+
+    def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        space = np.frombuffer(data, np.uint8) == 32
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        return np.flatnonzero(begins)
+
+    def _word_ids(self, data: bytes, begin: list[int], end: list[int]) -> list[list[int]]:
+        found = self.model.encode([data[a + 1:b].decode() for a, b in zip(begin, end)], num_threads=1)  # the model adds a space
+        return [ids or [self.space] for ids in found]
+
+
 class TokenizerPair:
     """A byte-level BPE, given a space before the text, and a SentencePiece model, which adds that space itself."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.first, self.second = ByteTokenizer(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.first.special = []  # a text that spells a special token is text like any other
+        self.first, self.second = ByteTokenizer(byte_file, plain=True), PieceTokenizer(piece_file)
         byte_of = {chr(c): b for b, c in self.first.alphabet.items()}
         names = {i: n for n, i in self.first.tokenizer.get_vocab().items()}
         self.a = Vocabulary([bytes(byte_of[c] for c in names.get(i, "")) for i in range(max(names) + 1)])
-        byte, name = self.second.is_byte, self.second.id_to_piece
+        model = self.second.model
+        byte, name = model.is_byte, model.id_to_piece
         self.b = Vocabulary([bytes.fromhex(name(i)[3:5]) if byte(i) else name(i).replace("\u2581", " ").encode()
-                             for i in range(self.second.get_piece_size())])
+                             for i in range(model.get_piece_size())])
         # every id as it is written before each sign
         a, b = range(len(self.a.tokens)), range(len(self.b.tokens))
         self.written = pa.array([f"{i}{sign}" for ids, sign in ((a, ","), (a, "|"), (b, ","), (b, ";"), (b, "")) for i in ids], pa.large_string())
@@ -86,11 +112,8 @@ class TokenizerPair:
         space, nothing = (pa.scalar(t, pa.large_string()) for t in (" ", ""))
         spaced = pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(space, texts, nothing))
         for piece in pieces(spaced):
-            ids, bounds = self.first.encode(piece, 0)
-            a = pa.LargeListArray.from_arrays(bounds - np.arange(len(bounds)), np.delete(ids, bounds[1:] - 1))
-            found = self.second.encode(texts.slice(piece.first, piece.rows).to_pylist(), num_threads=1)
-            ends = np.cumsum([0, *map(len, found)])
-            b = pa.LargeListArray.from_arrays(ends, np.fromiter((i for x in found for i in x), np.uint32, int(ends[-1])))
+            encoded = (t.encode(piece, 0) for t in (self.first, self.second))
+            a, b = (pa.LargeListArray.from_arrays(at - np.arange(len(at)), np.delete(ids, at[1:] - 1)) for ids, at in encoded)  # without end ids
             text, at = memoryview(piece.data), piece.bounds.tolist()
             same = np.ones(piece.rows, bool)
             for lists, vocabulary in ((a, self.a), (b, self.b)):

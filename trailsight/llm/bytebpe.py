@@ -31,50 +31,29 @@ def byte_alphabet() -> dict[int, int]:
     return {b: b if b in plain else next(others) for b in range(256)}
 
 
-class ByteTokenizer:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a byte-level BPE file."""
+class WordTokenizer:
+    """Remembers the ids of words. How a text is cut into words, and a word into ids, is up to the tokenizers that derive from it."""
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kinds = _character_kinds()
-        self.alphabet = byte_alphabet()
+    def __init__(self):
         self._forget()
 
+    def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Byte positions at which words begin; no token may cross one."""
+        raise NotImplementedError
+
+    def _word_ids(self, data: bytes, begin: list[int], end: list[int]) -> list[list[int]]:
+        """The ids of some words, given where each begins and ends."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.hashes = np.zeros(1 << _CACHE_BITS, np.uint64)
         self.place = np.zeros((1 << _CACHE_BITS, 2), np.int32)  # first id and number of ids in the store
         self.store, self.used = np.zeros(1 << 16, np.uint32), 0
 
-    def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
-        """Byte positions at which words begin; a word takes one space before it along."""
-        text = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)
-        at = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-        kinds = self.kinds[text]
-        begins = np.zeros(len(text) + 1, bool)
-        begins[1:-1] = kinds[1:] != kinds[:-1]
-        docs = np.searchsorted(at, bounds)
-        begins[docs] = True
-        # a word after white space: its last character is cut off, and joins the word if it is a plain space
-        first = np.zeros(len(text) + 1, bool)
-        first[docs] = True
-        after = np.flatnonzero(begins[1:-1] & ~first[1:-1] & (kinds[1:] != _SPACE) & (kinds[:-1] == _SPACE)) + 1
-        begins[after - 1] = True
-        begins[after[text[after - 1] == 32]] = False
-        ends = np.append(docs[1:], len(text))
-        for i in np.flatnonzero((text == 39) & begins[:-1]):
-            stop = ends[np.searchsorted(docs, i, "right") - 1]
-            rest = "".join(map(chr, text[i + 1:min(i + 3, stop)]))
-            if tail := next((c for c in _CONTRACTIONS if rest.startswith(c)), ""):
-                begins[i + 1] = False
-                begins[i + 1 + len(tail)] = True
-        return at[np.flatnonzero(begins[:-1])]
-
     def _learn(self, data: bytes, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Encode words that the cache lacks; returns their places in the store."""
         new, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        letters, tokenize = data.decode("latin-1").translate(self.alphabet), self.tokenizer.model.tokenize
-        ids = [[t.id for t in tokenize(letters[a:b])] for a, b in zip(begin[first].tolist(), end[first].tolist())]
+        ids = self._word_ids(data, begin[first].tolist(), end[first].tolist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
         while self.used + len(flat) > len(self.store):
@@ -89,10 +68,6 @@ class ByteTokenizer:
     def encode(self, piece: Piece, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the piece's documents, each followed by ``end_id``, and where each document's begin."""
         data = piece.data.tobytes()
-        if any(s in data for s in self.special):  # text that spells a special token: leave it to the library
-            ids = [self.tokenizer.encode(data[a:b].decode(), add_special_tokens=False).ids + [end_id]
-                   for a, b in zip(piece.bounds[:-1].tolist(), piece.bounds[1:].tolist())]
-            return np.array([i for x in ids for i in x], np.uint32), np.cumsum([0, *map(len, ids)])
         if self.used > _CACHE_IDS:
             self._forget()
         begin = self._word_starts(data, piece.bounds)
@@ -111,6 +86,57 @@ class ByteTokenizer:
         return out, stops + np.arange(piece.rows + 1)
 
 
+class ByteTokenizer(WordTokenizer):
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a byte-level BPE file.
+
+    With ``plain`` a text that spells a special token is text like any other.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [] if plain else [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kinds = _character_kinds()
+        self.alphabet = byte_alphabet()
+
+    def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Byte positions at which words begin; a word takes one space before it along."""
+        text = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)
+        at = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        kinds = self.kinds[text]
+        begins = np.zeros(len(text) + 1, bool)
+        begins[1:-1] = kinds[1:] != kinds[:-1]
+        docs = np.searchsorted(at, bounds)
+        begins[docs] = True
+        # a word after white space: its last character is cut off, and joins the word if it is a plain space
+        first = np.zeros(len(text) + 1, bool)
+        first[docs] = True
+        after = np.flatnonzero(begins[1:-1] & ~first[1:-1] & (kinds[1:] != _SPACE) & (kinds[:-1] == _SPACE)) + 1
+        begins[after - 1] = True
+        begins[after[text[after - 1] == 32]] = False
+        ends = np.append(docs[1:], len(text))
+        for i in np.flatnonzero((text == 39) & begins[:-1]):
+            stop = ends[np.searchsorted(docs, i, "right") - 1]
+            rest = "".join(map(chr, text[i + 1:min(i + 3, stop)]))
+            if tail := next((c for c in _CONTRACTIONS if rest.startswith(c)), ""):
+                begins[i + 1] = False
+                begins[i + 1 + len(tail)] = True
+        return at[np.flatnonzero(begins[:-1])]
+
+    def _word_ids(self, data: bytes, begin: list[int], end: list[int]) -> list[list[int]]:
+        letters, tokenize = data.decode("latin-1").translate(self.alphabet), self.tokenizer.model.tokenize
+        return [[t.id for t in tokenize(letters[a:b])] for a, b in zip(begin, end)]
+
+    def encode(self, piece: Piece, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        data = piece.data.tobytes()
+        if not any(s in data for s in self.special):
+            return super().encode(piece, end_id)
+        # text that spells a special token: leave it to the library
+        ids = [self.tokenizer.encode(data[a:b].decode(), add_special_tokens=False).ids + [end_id]
+               for a, b in zip(piece.bounds[:-1].tolist(), piece.bounds[1:].tolist())]
+        return np.array([i for x in ids for i in x], np.uint32), np.cumsum([0, *map(len, ids)])
+
+
 @lru_cache(maxsize=1)
 def shared_tokenizer(path: str) -> ByteTokenizer:
     """One tokenizer for all tasks of a worker process, so that they share its cache of words."""
