@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from trailsight.functions.common import ratio_round
 from trailsight.operators.taxonomy import taxonomy_pattern
 from trailsight.operators.temporal import end_of_day
-from trailsight.plans.incremental import _replace_partitions
 from trailsight.plans.reports import friction_impact, session_quality_by_landing_page
 from trailsight.sources.register import load_register
 from trailsight.sources.sitemaps import page_metadata
@@ -326,14 +325,6 @@ def test_page_metadata_keeps_apostrophes(spark):
     assert page_metadata(page).first()["page_topic"] == "what's new"
 
 
-def test_emptied_partition_keeps_no_old_row(spark, tmp_path):
-    target, row = f"file://{tmp_path}/t", "id long, day string"
-    spark.createDataFrame([(1, "a"), (2, "b")], row).write.partitionBy("day").parquet(target)
-    moved = spark.createDataFrame([(1, "b"), (2, "b")], row)
-    _replace_partitions(spark, target, moved, "day", f"file://{tmp_path}/s", spark.createDataFrame([("a",), ("b",)], "day string"))
-    assert sorted(map(tuple, spark.read.parquet(target).select("id", "day").collect())) == [(1, "b"), (2, "b")]
-
-
 def test_entry_pages_and_friction_effect(spark):
     # made-up sessions: two enter at /a, one of them meets a dead click there
     events = spark.createDataFrame([("u", 1, "page_view", 1, "https://x.example/a/?q=1"), ("u", 1, "dead_click", 2, "https://x.example/a/"),

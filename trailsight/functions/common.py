@@ -101,6 +101,15 @@ def url_path(url: str | Column) -> Column:
     return F.when(col(url).isNotNull() & (extracted != ""), extracted)
 
 
+def page_path(url: str | Column) -> Column:
+    """Path of the page that an http(s) URL names: without query, fragment and trailing slashes, '/' if nothing is left.
+
+    NULL for a NULL URL or one that does not start with http:// or https:// in any case.
+    """
+    path = F.regexp_replace(F.regexp_extract(col(url), r"(?is)^https?://[^/?#]*([^?#]*)", 1), "/+$", "")
+    return F.when(col(url).rlike("(?i)^https?://"), F.when(path == "", "/").otherwise(path))
+
+
 def url_host(url: str | Column) -> Column:
     """Lower-cased host of a URL (without port or credentials); NULL when there is none."""
     h = F.regexp_extract(col(url), r"(?s)^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailsight.functions.common import avg_round, clamp, pct, url_path
+from trailsight.functions.common import avg_round, clamp, page_path, pct, url_path
+from trailsight.functions.joins import broadcast_if_small
 from trailsight.rules import EVENT_NAMES, Rules, WAREHOUSE
 from trailsight.sources.hits import as_date
+from trailsight.sources.sitemaps import page_metadata
 
 
 def _page_views(ev: DataFrame) -> DataFrame:
@@ -139,3 +141,21 @@ def event_quality(raw: DataFrame) -> DataFrame:
            .groupBy("event_name").agg(F.sum(F.col("_n") - 1).alias("count"))
            .select(F.lit("double_fired").alias("check"), "event_name", F.col("count").cast("long")))
     return never.unionByName(missing).unionByName(dup)
+
+
+def taxonomy_migration_audit(pages: DataFrame, register: DataFrame, events: DataFrame) -> DataFrame:
+    """The tags embedded in each crawled page beside those of the fallback register for its exact path, with its views.
+
+    ``status`` is 'agree' or 'conflict' where both name a page type, else 'cms_only', 'register_only' or 'untagged'. Views are
+    page views of the same path on any host; query, fragment and trailing slashes make no difference to them.
+    """
+    exact = register.where("kind = 'path'").select(
+        F.col("match").alias("path"), F.col("page_type").alias("register_type"), F.col("topic_cluster").alias("register_topic"))
+    visited = events.where("event_name = 'page_view'").groupBy(page_path("url").alias("page")).agg(F.count("*").alias("views"))
+    found = page_metadata(pages).join(pages.select("page_id", page_path("page_url").alias("page")), "page_id")
+    found = found.join(broadcast_if_small(exact), "path", "left").join(visited, "page", "left")
+    cms, reg = F.col("page_type").isNotNull(), F.col("register_type").isNotNull()
+    same = (F.col("page_type") == F.col("register_type")) & F.col("page_topic").eqNullSafe(F.col("register_topic"))
+    status = (F.when(~cms & ~reg, "untagged").when(~reg, "cms_only").when(~cms, "register_only").when(same, "agree").otherwise("conflict"))
+    return found.select("page_id", "path", "page_type", "page_topic", "register_type", "register_topic", status.alias("status"),
+                        F.coalesce("views", F.lit(0)).alias("views"))

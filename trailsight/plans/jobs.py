@@ -24,9 +24,9 @@ from trailsight.operators import classify, scoring, taxonomy, temporal, traffic,
 from trailsight.operators import draft_taxonomy as draft
 from trailsight.operators import friction as fr
 from trailsight.operators import percentiles as pctl
-from trailsight.plans import audits, reports
-from trailsight.plans import incremental as inc
+from trailsight.plans import audits, calibration, reports
 from trailsight.plans import monitoring as mon
+from trailsight.plans.stored import StoredTables
 from trailsight.rules import VISITOR, WAREHOUSE, Rules
 from trailsight.session import apply_engine_conf, cut_lineage, run_dir
 from trailsight.sources import hits as hitsrc
@@ -88,6 +88,11 @@ class Site:
             self._memo[name] = _write_read(build(), f"{self.out_root}/{name}", partition_by)
         return self._memo[name]
 
+    def evidence(self) -> DataFrame:
+        """Signal scores with what the session did, such as the time to its first high-intent event."""
+        return self.materialized("session_evidence", lambda: visitor.with_evidence(
+            scoring.signal_scores(self.resolved(), WAREHOUSE, keep_extra=True)))
+
     def signals(self, rules: Rules = WAREHOUSE) -> DataFrame:
         if rules is not WAREHOUSE:
             return scoring.signal_scores(self.resolved(rules), rules)
@@ -110,7 +115,7 @@ class Site:
 
     def point_in_time(self) -> DataFrame:
         """Each session's temporal state as it stood at that session, written once per job."""
-        return self.materialized("temporal_context", lambda: visitor.temporal_context(self.signals(), VISITOR))
+        return self.materialized("temporal_context", lambda: visitor.temporal_context(self.evidence(), VISITOR))
 
     def visitor_sessions(self) -> DataFrame:
         return self.materialized("visitor_sessions",
@@ -213,7 +218,7 @@ def hybrids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visitor.temporal_context(Site(spark, data_dir).signals(), VISITOR)
+    return visitor.temporal_context(Site(spark, data_dir).evidence(), VISITOR)
 
 
 def confidence_of_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +336,7 @@ def audit_topic_distribution(spark, data_dir):
 
 
 def run_taxonomy_audit(spark, data_dir, out_dir: str | None = None):
-    """Untagged pages, written alongside coverage and topic reports. Failures never propagate."""
+    """Untagged pages, written alongside coverage and topic reports. If a report fails, that is logged and the pages are returned."""
     s = Site(spark, data_dir)
     out_dir = out_dir or s.out("taxonomy_audit")
     ev = s.events(extra=False)
@@ -344,6 +349,7 @@ def run_taxonomy_audit(spark, data_dir, out_dir: str | None = None):
             F.when(F.col("status") == "urgent", 0).when(F.col("status") == "untagged", 1).otherwise(2),
             F.col("views").desc(), F.col("path").asc_nulls_last())
     except Exception:
+        logging.getLogger(__name__).exception("the taxonomy audit could not write its reports")
         return pages
 
 
@@ -624,101 +630,41 @@ def rollback_watch(spark, data_dir, changed_at: str = "2026-03-15"):
     return mon.rollback_checks(d, changed_at)
 
 
-# --- full and incremental builds -------------------------------------------------------------------------------
-
-
-INCREMENTAL_DAY = "2026-03-31"
-REPORT_VIEWS = {
-    "state_distribution": reports.state_distribution,
-    "conversion_by_state": reports.conversion_by_state,
-    "state_transitions": reports.state_transitions,
-    "source_quality": reports.source_quality,
-    "confidence_distribution": reports.confidence_distribution,
-    "problem_view": reports.problem_view,
-}
-
-
-def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    as_of: str = DEFAULT_AS_OF, exclusions: DataFrame | None = None,
-                    friction: DataFrame | None = None) -> DataFrame:
-    """Full run: the three tables written in order, then the combined view and the reports.
-
-    Each table is written before the next is computed from it, and replaces the one of an
-    earlier run. The taxonomy audit runs last; its failure is logged and never stops the build.
-    With ``exclusions``, only eligible traffic is scored. ``friction`` adds detected events
-    with the columns of flat events to the hits.
-    """
-    s = Site(spark, data_dir, as_of=as_of)
-    out_dir = out_dir or s.out("warehouse")
-    events = s.events()
-    if friction is not None:
-        events = events.unionByName(friction, allowMissingColumns=True)
-    if exclusions is not None:
-        events = traffic.eligible_events(events, exclusions)
-    sig = _write_read(scoring.signal_scores(s.resolved(events=events)), f"{out_dir}/signal_scores", "session_date")
-    cls = _write_read(classify.classified_sessions(sig), f"{out_dir}/classified_sessions", "session_date")
-    tmp_path = f"{out_dir}/temporal_analysis"
-    inc.write_temporal_table(temporal.temporal_analysis(cls, as_of), tmp_path)
-    users = spark.read.parquet(tmp_path).drop("user_bucket")
-    comb = reports.combined_sessions(cls, users, keep_scores=True)
-    comb.createOrReplaceTempView("combined_sessions")
-    for name, fn in REPORT_VIEWS.items():
-        fn(comb).createOrReplaceTempView(name)
-    reports.prescriptive_report(comb, as_of).createOrReplaceTempView("prescriptive_report")
-    reports.kpi_scorecards(comb).createOrReplaceTempView("kpi_scorecards")
-    audits.taxonomy_health(s.events(extra=False)).createOrReplaceTempView("taxonomy_health")
-    try:
-        run_taxonomy_audit(spark, data_dir, f"{out_dir}/taxonomy_audit")
-    except Exception:
-        logging.getLogger(__name__).exception("taxonomy audit failed")
-    return comb.select(*reports.COMBINED_COLUMNS)
-
-
-def _base_tables(spark, data_dir, out_dir, as_of):
-    """Tables of a full build for ``as_of``, in the layout the daily upserts maintain."""
-    s = Site(spark, data_dir, as_of=as_of)
-    tables = {name: f"{out_dir}/{name}" for name in ("signal_scores", "classified_sessions", "temporal_analysis")}
-    sig = _write_read(scoring.signal_scores(s.resolved()), tables["signal_scores"], "session_date")
-    cls = _write_read(classify.classified_sessions(sig), tables["classified_sessions"], "session_date")
-    inc.write_temporal_table(temporal.temporal_analysis(cls, as_of), tables["temporal_analysis"])
-    return s, tables
-
-
-def _previous_day(day: str) -> str:
-    return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
-
-
-def incremental_signal_scores(spark, data_dir):
-    """Upsert one day's shard into a signal table built the day before; the touched sessions."""
-    out = run_dir(spark, "incremental")
-    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
-    rescored, _ = inc.upsert_signal_scores(spark, s.raw_hits(), s.register(), tables["signal_scores"],
-                                           INCREMENTAL_DAY, f"{out}/state")
-    return rescored.select("user_pseudo_id", "session_id", "session_date", "breadth_score", "depth_score",
-                           "progression_score", "clustering_score")
-
-
-def incremental_classified(spark, data_dir):
-    out = run_dir(spark, "incremental")
-    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
-    _, keys = inc.upsert_signal_scores(spark, s.raw_hits(), s.register(), tables["signal_scores"], INCREMENTAL_DAY,
-                                       f"{out}/state")
-    fresh = inc.upsert_classified(spark, tables["signal_scores"], tables["classified_sessions"], keys, f"{out}/state")
-    return fresh.select("user_pseudo_id", "session_id", "state", "lifecycle_phase", "confidence_score",
-                        "confidence_band")
-
-
-def incremental_temporal(spark, data_dir):
-    out = run_dir(spark, "incremental")
-    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
-    rows = inc.daily_incremental(spark, s.raw_hits(), s.register(), tables, INCREMENTAL_DAY, f"{out}/state")
-    return rows.select("user_pseudo_id", "total_sessions", "days_since_last_session", "trend_direction",
-                       "temporal_state", "temporal_lifecycle_phase", "velocity", "temporal_confidence_bonus")
-
-
-def incremental_day(spark, data_dir):
-    """The whole daily job for one new shard; touched users' temporal rows."""
-    out = run_dir(spark, "incremental")
-    s, tables = _base_tables(spark, data_dir, out, _previous_day(INCREMENTAL_DAY))
-    rows = inc.daily_incremental(spark, s.raw_hits(), s.register(), tables, INCREMENTAL_DAY, f"{out}/state")
-    return rows.select("user_pseudo_id", "total_sessions", "temporal_state", "velocity")
+# --- decisions on the whole history ------------------------------------------------------------------------------
+
+
+def _all_signals(s: Site) -> DataFrame:
+    """Signal scores over every shard."""
+    events = hitsrc.flatten_hits(s.raw_hits(), extra=False)
+    return s.materialized("all_signal_scores", lambda: scoring.signal_scores(s.resolved(events=events)))
+
+
+def journeys_to_conversion(spark, data_dir):
+    """Paths of states up to each visitor's first conversion, over the whole history."""
+    return reports.conversion_journeys(classify.classified_sessions(_all_signals(Site(spark, data_dir))))
+
+
+def recalibration(spark, data_dir):
+    """Session states under fixed and calibrated scores; the bounds and both states per session are written beside."""
+    s = Site(spark, data_dir)
+    sig = _all_signals(s)
+    bounds = s.materialized("percentile_bounds", lambda: pctl.percentile_bounds(sig))
+    return calibration.recalibration_report(
+        s.materialized("calibrated_states", lambda: calibration.states_by_both_scores(sig, bounds)))
+
+
+def migration_audit(spark, data_dir):
+    """Embedded page tags against the fallback register, for the move from the one to the other."""
+    s = Site(spark, data_dir)
+    return audits.taxonomy_migration_audit(s.table("site_pages"), s.register(), s.events(extra=False))
+
+
+def queue_of_actions(spark, data_dir, out_dir: str | None = None):
+    """Today's list of visitors for automated actions, from eligible traffic; it replaces that of an earlier run."""
+    s = Site(spark, data_dir)
+    events = traffic.eligible_events(s.events(), s.table("exclusions"))
+    evaluated = visitor.evaluate_scored(visitor.visitor_sessions(s.resolved(VISITOR, events), VISITOR), VISITOR)
+    tables = StoredTables(spark, out_dir or s.out("action-queue"))
+    queue = act.action_queue(act.action_plans(evaluated, VISITOR), s.table("action_log"))
+    tables.publish(tables.with_changes(tables.stage("action_queue", queue, "state"), as_of=str(s.as_of)))
+    return tables.read("action_queue").select(*queue.columns)
