@@ -100,6 +100,6 @@ def test_production_build_counts_eligible_traffic(spark, odd):
     site = Site(spark, odd)
     excluded = {r[0] for r in site.table("exclusions").select("user_pseudo_id").collect()}
     assert not excluded & {r[0] for r in out.select("user_pseudo_id").collect()}
-    everyone = site.classified().select(*inc.KEY, F.col("rage_clicks").alias("old"))
-    assert out.count() < everyone.count() and out.join(everyone, inc.KEY).where("rage_clicks > old").count() > 0
+    everyone = site.signals().select(*inc.KEY, F.col("form_errors").alias("old"))
+    assert out.count() < everyone.count() and out.join(everyone, inc.KEY).where("form_errors > old").count() > 0
     assert spark.table("combined_sessions").count() == out.count() and spark.table("kpi_scorecards").count() > 1

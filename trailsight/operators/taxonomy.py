@@ -1,24 +1,27 @@
 """Page taxonomy for events: CMS tags first, then the register (exact path, then
 pattern), then defaults.
 
-The exact match is an equi-join against the small, fixed register. The pattern
-fallback is compiled into one ``CASE`` chain of ``rlike`` tests in winning order,
-so it is a narrow projection with no join and no shuffle; only events still
-untagged evaluate it.
+The exact match is an equi-join against the small, fixed register. A short list
+of patterns is compiled into a ``CASE`` chain of ``rlike`` tests in winning order,
+a narrow projection without join or shuffle that only untagged events evaluate.
+A long list is looked up once per distinct URL, through an index of the patterns'
+fixed text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsight.functions.common import url_path
 from trailsight.functions.joins import broadcast_if_small
+from trailsight.operators.pattern_index import first_match, winning_patterns
 from trailsight.rules import Rules, WAREHOUSE
 from trailsight.sources.register import register_patterns
 
-# Patterns per CASE chain, so that a large register does not nest its expressions too deeply.
-BLOCK = 200
+# Up to this many patterns, testing each on every untagged event is cheaper than a lookup by URL.
+FEW_PATTERNS = 100
+
 
 def taxonomy_exact(ev: DataFrame, register: DataFrame) -> DataFrame:
     """Attach register tags by exact path to events without a CMS page type.
@@ -48,25 +51,14 @@ def taxonomy_pattern(ev: DataFrame, register: DataFrame) -> DataFrame:
     needs = F.col("cms_page_type").isNull() & F.col("lookup_page_type").isNull()
     if not patterns:
         return ev.withColumn("matched_pattern", F.lit(None).cast("string"))
-
-    def value(p: dict) -> Column:
-        return F.struct(
-            F.lit(p["match"]).alias("pattern"),
-            F.lit(p["page_type"]).cast("string").alias("page_type"),
-            F.lit(p["topic_cluster"]).cast("string").alias("topic"),
-            F.lit(p["intent_weight"]).cast("double").alias("weight"),
-        )
-
-    blocks = []
-    for i in range(0, len(patterns), BLOCK):
-        tests = [(F.col("url").rlike(p["match"]), value(p)) for p in patterns[i:i + BLOCK]]
-        chain = F.when(*tests[0])
-        for test in tests[1:]:
-            chain = chain.when(*test)
-        blocks.append(chain)
-    winner = F.coalesce(*blocks)
-    m = F.when(needs, winner)
-    out = ev.withColumn("_m", m)
+    rows = [(i, (p["match"], p["page_type"], p["topic_cluster"], p["intent_weight"])) for i, p in enumerate(patterns)]
+    values = ev.sparkSession.createDataFrame(rows, "_place int, _m struct<pattern:string, page_type:string, topic:string, weight:double>")
+    if len(patterns) <= FEW_PATTERNS:
+        placed = ev.withColumn("_place", F.when(needs, first_match(F.col("url"), [(i, p["match"]) for i, p in enumerate(patterns)])))
+    else:
+        winners = winning_patterns(ev.where(needs), [p["match"] for p in patterns]).toDF("_url", "_place")
+        placed = ev.join(broadcast_if_small(winners), needs & (F.col("url") == F.col("_url")), "left").drop("_url")
+    out = placed.join(broadcast_if_small(values), "_place", "left")
     return out.select(
         *[c for c in ev.columns if c not in ("lookup_page_type", "lookup_topic", "lookup_intent_weight")],
         F.when(F.col("_m").isNotNull(), F.col("_m.page_type")).otherwise(F.col("lookup_page_type"))
