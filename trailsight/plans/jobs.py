@@ -599,7 +599,8 @@ def guardrails(spark, data_dir, proposed: Rules = PROPOSED_RULES):
     """Re-score the recorded window under current and proposed rules; check the four criteria."""
     s = Site(spark, data_dir)
     resolved = s.resolved()
-    sess = scoring.session_metrics(scoring.event_weights(resolved, WAREHOUSE), WAREHOUSE)
+    # written once, as every rule set scores the same metrics
+    sess = s.materialized("session_metrics", lambda: scoring.session_metrics(scoring.event_weights(resolved, WAREHOUSE), WAREHOUSE))
 
     def classified_under(rules: Rules) -> DataFrame:
         scored = scoring.score_sessions(sess, rules)
