@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trailsight.operators.actions import action_queue
 from trailsight.operators.visitor import classify_scores
-from trailsight.plans import audits, calibration, jobs, reports
+from trailsight.plans import audits, calibration, jobs, monitoring, reports
+from trailsight.sources.hits import HITS_SCHEMA
 
 DAY = dt.datetime(2026, 1, 1)
 
@@ -100,3 +101,52 @@ def test_quick_first_sessions_have_high_velocity(spark, sf0001):
     quick = (F.col("prior_sessions") == 0) & F.col("ms_to_high_intent").between(1, 119_999)
     assert context.where(quick).count() > 0
     assert context.where((F.col("velocity") == "high") != F.coalesce(quick, F.lit(False))).count() == 0
+
+
+EVENT = "user_pseudo_id string, session_id long, event_name string, event_time long, url string"
+
+
+def test_friction_per_source_and_on_landing_pages(spark):
+    a, b = "https://x.example/a/", "https://x.example/b"
+    events = spark.createDataFrame([("u", 1, "page_view", 1, a), ("u", 1, "rage_click", 2, a + "?q"), ("u", 1, "page_view", 3, b), ("u", 1, "form_error", 4, b),
+                                    ("u", 1, "page_view", 5, b), ("v", 1, "page_view", 1, None), ("v", 1, "dead_click", 1, None), ("w", 1, "page_view", 1, a)], EVENT)
+    signals = spark.createDataFrame([("u", 1, "direct"), ("v", 1, "unknown")], "user_pseudo_id string, session_id long, traffic_source_group string")
+    assert sorted(map(tuple, reports.source_friction(signals, events).collect())) == [("direct", 3, 2, 666.7, 1000.0), ("unknown", 1, 1, 1000.0, None)]
+
+
+def test_fields_after_whose_errors_visitors_give_up(spark):
+    errors = spark.createDataFrame([("u", 1, "f", "mail", "typeMismatch", 5), ("u", 1, "f", "mail", "valueMissing", 7), ("v", 1, "f", "mail", "valueMissing", 5),
+                                    ("w", 1, None, None, "b", 5), ("w", 1, None, None, "a", 6)],
+                                   "user_pseudo_id string, session_id long, form_id string, field string, error_type string, event_time long")
+    events = spark.createDataFrame([("u", 1, "form_submit", 7, ""), ("v", 1, "form_submit", 4, ""), ("v", 1, "form_submit", 9, ""), ("w", 2, "form_submit", 9, "")], EVENT)
+    assert sorted(map(tuple, reports.form_field_dropoff(errors, events).collect()), key=str) == [
+        ("f", "mail", 3, 2, 1, 50.0, "valueMissing"), (None, None, 2, 1, 1, 100.0, "a")]
+
+
+def test_refused_consent_leaves_totals_only(spark):
+    hits = spark.createDataFrame([("u", "No", "page_view"), ("u", None, "form_start"), ("v", None, "page_view"), ("v", "yes", "conversion_complete"),
+                                  ("bot", "no", "page_view"), (None, "NO", "scroll")], "user_pseudo_id string, analytics_storage string, event_name string")
+    hits = hits.withColumns({"event_date": F.lit(1), "page_type": F.lit(" Blog")})
+    listed = spark.createDataFrame([("v", " No_Consent"), ("v", "no_consent"), ("bot", "bot"), ("bot", "no_consent")], "user_pseudo_id string, reason string")
+    assert [tuple(r) for r in reports.no_consent_totals(hits, listed).collect()] == [(1, "blog", 2, 0, 0, 1)]
+
+
+def test_lift_gives_both_groups_the_same_time(spark):
+    def at(days):
+        return DAY + dt.timedelta(days=days)
+
+    log = [(1, "a", "Hesitant", at(0), at(1)), (1, "a", "Hesitant", at(0), at(1)), (2, "b", "Hesitant", at(0), at(1)), (3, "c", "Hesitant", at(0), None),
+           (4, "d", "Hesitant", at(0.5), None), (5, "e", "Hesitant", at(0), None), (6, "a", "Scanner", at(90), None), (7, "a", "Engaged", at(0), at(1))]
+    sessions = [("a", at(14), 1), ("b", at(14.1), 1), ("c", at(0), 1), ("d", at(0.6), 2), ("e", at(3), 0)]
+    out = monitoring.intervention_lift(
+        spark.createDataFrame(log, "action_id long, user_pseudo_id string, state string, classified_at timestamp, acted_at timestamp"),
+        spark.createDataFrame(sessions, "user_pseudo_id string, session_start timestamp, conversions long"), "2026-03-31")
+    assert sorted(map(tuple, out.collect())) == [("Engaged", 1, 0, 100.0, None, None, False), ("Hesitant", 2, 3, 50.0, 33.3, 50.0, False)]
+
+
+def test_double_fired_hits_are_equal_in_every_nested_value(spark):
+    def hit(value):
+        return (DAY.date(), "u", "page_view", 5, [("page_type", (value, None, None, None)), ("page_topic", (None, None, None, None))], (None, "Yes"))
+
+    out = audits.event_quality(spark.createDataFrame([hit("a"), hit("a"), hit("a"), hit("b"), hit(None)], HITS_SCHEMA)).where("check != 'never_fired'")
+    assert sorted(map(tuple, out.collect())) == [("double_fired", "page_view", 2), ("missing_tags", "page_view", 0)]

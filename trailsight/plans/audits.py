@@ -136,8 +136,11 @@ def event_quality(raw: DataFrame) -> DataFrame:
                          & ~(F.array_contains(keys, "page_type") & F.array_contains(keys, "page_topic")))
     missing = missing.agg(F.count(F.lit(1)).alias("count")).select(
         F.lit("missing_tags").alias("check"), F.lit("page_view").alias("event_name"), "count")
-    # Exact copies of a hit: every column equal, so the whole row is the grouping key.
-    dup = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    # Exact copies of a hit have every column equal. Only hits whose hash occurs again are compared as whole rows.
+    hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
+    again = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    suspects = hashed.join(broadcast_if_small(again), "_hash", "left_semi")
+    dup = (suspects.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
            .groupBy("event_name").agg(F.sum(F.col("_n") - 1).alias("count"))
            .select(F.lit("double_fired").alias("check"), "event_name", F.col("count").cast("long")))
     return never.unionByName(missing).unionByName(dup)

@@ -669,3 +669,27 @@ def queue_of_actions(spark, data_dir, out_dir: str | None = None):
     queue = act.action_queue(act.action_plans(evaluated, VISITOR), s.table("action_log"))
     tables.publish(tables.with_changes(tables.stage("action_queue", queue, "state"), as_of=str(s.as_of)))
     return tables.read("action_queue").select(*queue.columns)
+
+
+def friction_by_source(spark, data_dir):
+    """Friction per thousand page views of each traffic source."""
+    s = Site(spark, data_dir)
+    return reports.source_friction(s.signals(), s.events(extra=False))
+
+
+def field_dropoff(spark, data_dir):
+    """Form fields whose errors make visitors give up, over the whole history."""
+    s = Site(spark, data_dir)
+    return reports.form_field_dropoff(fr.form_errors(_interactions(spark, data_dir)), hitsrc.flatten_hits(s.raw_hits(), extra=False))
+
+
+def totals_without_consent(spark, data_dir):
+    """Totals of the traffic that person-level analysis must leave out."""
+    s = Site(spark, data_dir)
+    return reports.no_consent_totals(s.resolved(), s.table("exclusions"))
+
+
+def lift_of_interventions(spark, data_dir):
+    """Conversions after interventions against those without one, over the whole history."""
+    s = Site(spark, data_dir)
+    return mon.intervention_lift(s.table("action_log"), _all_signals(s), s.as_of)
