@@ -130,8 +130,9 @@ def _tokenizers(byte_file: str, piece_file: str) -> TokenizerPair:
 
 
 class Links(NamedTuple):
-    """Overlapping tokens in text order: the number of their document, the id by each tokenizer, whether both end together."""
+    """Overlapping tokens in text order: where the first of both ends, their document's number, their ids, whether both end there."""
 
+    end: np.ndarray
     document: np.ndarray
     a: np.ndarray
     b: np.ndarray
@@ -153,7 +154,7 @@ def link_tokens(tokenizers: TokenizerPair, a: pa.Array, b: pa.Array) -> Links:
     right = pa.table({"end": tokenizers.b.ends(b), "b": pc.list_flatten(b)})
     joined = left.join(right, "end", join_type="full outer", use_threads=False).sort_by("end")
     together = pc.and_(pc.is_valid(joined["a"]), pc.is_valid(joined["b"]))
-    columns = (pc.fill_null_backward(joined[c]).to_numpy().astype(np.int64) for c in ("document", "a", "b"))
+    columns = (pc.fill_null_backward(joined[c]).to_numpy().astype(np.int64) for c in ("end", "document", "a", "b"))
     return Links(*columns, together.to_numpy())
 
 
@@ -189,10 +190,10 @@ def _count_pairs(byte_file: str, piece_file: str, doc_ids: pa.DataType, block_by
     return run
 
 
-def write_groups(tokenizers: TokenizerPair, a: pa.Array, b: pa.Array) -> pa.Array:
+def write_groups(tokenizers: TokenizerPair, a: pa.Array, b: pa.Array, links: Links) -> pa.Array:
     """Each document's groups as text: ids by the first tokenizer, a bar, ids by the second; semicolons between groups."""
     ends_a, ends_b = tokenizers.a.ends(a).to_numpy(), tokenizers.b.ends(b).to_numpy()
-    common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    common = links.end[links.together]
     group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
     size_a, size_b = len(tokenizers.a.tokens), len(tokenizers.b.tokens)
     final = np.zeros(len(ends_b), np.int64)
@@ -225,7 +226,7 @@ def _describe(byte_file: str, piece_file: str):
             out.append(pa.table({
                 "doc_id": some["doc_id"], "n_a": pc.list_value_length(a).cast(pa.int64()), "n_b": pc.list_value_length(b).cast(pa.int64()),
                 "n_groups": summed(links.together), "n_links": summed(np.ones(len(place))), "n_best": summed(best[place]),
-                "count_sum": summed(total[place]), "groups": write_groups(tokenizers, a, b).cast(pa.string())}))
+                "count_sum": summed(total[place]), "groups": write_groups(tokenizers, a, b, links).cast(pa.string())}))
         release_memory()
         return pa.concat_tables(out)
     return run

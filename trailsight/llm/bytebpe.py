@@ -124,8 +124,8 @@ class ByteTokenizer(WordTokenizer):
         return at[np.flatnonzero(begins[:-1])]
 
     def _word_ids(self, data: bytes, begin: list[int], end: list[int]) -> list[list[int]]:
-        letters, tokenize = data.decode("latin-1").translate(self.alphabet), self.tokenizer.model.tokenize
-        return [[t.id for t in tokenize(letters[a:b])] for a, b in zip(begin, end)]
+        tokenize = self.tokenizer.model.tokenize
+        return [[t.id for t in tokenize(data[a:b].decode("latin-1").translate(self.alphabet))] for a, b in zip(begin, end)]
 
     def encode(self, piece: Piece, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         data = piece.data.tobytes()
