@@ -164,13 +164,13 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text")).dropna()
     name = free_name(docs, "benchmark_matches")
-    found = {}
+    found = []
     for block in _benchmark_blocks(items, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(prepare_benchmark(block, window))
-        found[f"{name}{len(found)}"] = F.arrow_udf(_searcher(shared), FOUND)(F.col(text))
-    matches = F.flatten(F.array(*[F.col(c)["matches"] for c in found]))
-    joined = F.struct(F.col(f"{name}0")["n_words"].alias("n_words"), matches.alias("matches"))
-    return docs.withColumns(found).withColumn(name, joined).drop(*found), name
+        found.append(F.arrow_udf(_searcher(shared), FOUND)(F.col(text)))
+    blocks = F.col(name)
+    joined = F.struct(blocks[0]["n_words"].alias("n_words"), F.flatten(F.transform(blocks, lambda b: b["matches"])).alias("matches"))
+    return docs.withColumn(name, F.array(*found)).withColumn(name, joined), name
 
 
 def _searcher(shared):
