@@ -207,3 +207,19 @@ def test_whole_tables(spark, sf0001, corpus):
     assert rows(queries.near_duplicate_groups(spark, sf0001)) == Counter(brute.near_duplicates(corpus))
     assert rows(queries.repeated_passages(spark, sf0001)) == Counter(brute.without_repeats(corpus))
     assert rows(queries.shared_line_removal(spark, sf0001)) == Counter(brute.without_shared_lines(corpus))
+
+
+def test_columns_named_like_helpers_survive_decontamination(spark):
+    docs = spark.createDataFrame([(1, "a text", "mine")], "doc_id long, text string, benchmark_matches0 string")
+    items = spark.createDataFrame([("i", "another text")], "item_id string, text string")
+    assert [tuple(r) for r in decontaminate.drop_contaminated(docs, items).collect()] == [(1, "a text", "mine")]
+
+
+def test_one_more_document_hardly_moves_a_limit(spark):
+    # made-up ratios: a language with 500 ordinary documents, and a source that has 99 or 100 with many signs
+    def limit(n):
+        rows = [("en", "web", 1000, i % 5, 5000, 0, 10) for i in range(500)] + [("en", "code", 1000, 300 + i % 50, 5000, 0, 10) for i in range(n)]
+        measured = spark.createDataFrame(rows, "lang string, source string, n_words long, n_symbols long, word_chars long, n_dup_lines long, n_lines long")
+        return quality.adaptive_limits(measured).where("source = 'code'").first()["limits"]["symbol_ratio_limit"]
+
+    assert abs(limit(99) - limit(100)) < 0.01 and 0.1 < limit(99) < limit(400)

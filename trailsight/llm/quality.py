@@ -76,12 +76,13 @@ def _limits(sketched: DataFrame, spread: float) -> list[Column]:
     return out
 
 
-def adaptive_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), min_docs: int = 100,
+def adaptive_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), language_docs: int = 100,
                     spread: float = 3.0) -> DataFrame:
     """Upper limits of every ratio for each (language, source) of ``measured``.
 
-    One quantile sketch per ratio and group covers all its documents. A group of fewer than ``min_docs`` documents
-    takes the merged sketches of its language.
+    One quantile sketch per ratio and group covers all its documents. A group's limits are the mean of its own and those of
+    its language's merged sketches, which weigh as much as ``language_docs`` documents of the group: the fewer documents a
+    group has, the more it follows its language.
     """
     lang, source = groups
     sketches = cut_lineage(measured.where(F.col("n_words") > 0).groupBy(lang, source).agg(
@@ -89,8 +90,9 @@ def adaptive_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "sou
     own = sketches.select(lang, source, "n", F.struct(*_limits(sketches, spread)).alias("own"))
     merged = sketches.groupBy(F.col(lang).alias("of_lang")).agg(*[F.kll_merge_agg_double(r).alias(r) for r in RATIOS])
     wide = merged.select("of_lang", F.struct(*_limits(merged, spread)).alias("wide"))
-    return own.join(wide, own[lang].eqNullSafe(wide["of_lang"])).select(
-        lang, source, F.when(F.col("n") >= min_docs, F.col("own")).otherwise(F.col("wide")).alias("limits"))
+    blended = [((F.col("n") * F.col("own")[c] + language_docs * F.col("wide")[c]) / (F.col("n") + language_docs)).alias(c)
+               for c in (f"{name}_limit" for name in RATIOS)]
+    return own.join(wide, own[lang].eqNullSafe(wide["of_lang"])).select(lang, source, F.struct(*blended).alias("limits"))
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
