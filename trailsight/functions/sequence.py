@@ -171,32 +171,3 @@ def counts_between(df: DataFrame, user: str, us: str, tie: str, ranges: dict[str
     out = per_row.select(F.explode(F.array_repeat(F.col("row"), F.col("_cb_copies").cast("int"))).alias("row"),
                          *[v.alias(k) for k, v in result.items()])
     return out.select("row.*", *names)
-
-
-def gap_segments(df: DataFrame, key: str, us: str, tie: str, gap_us: int, name: str,
-                 bucket_us: int = HOUR_US) -> DataFrame:
-    """Number each key's runs of rows, starting a new run where the previous row is ``gap_us`` or more before.
-
-    ``name`` is 1 for the key's first run and counts up in ``(us, tie)`` order. One
-    bucketed pass: in-bucket starts come from a window over ``(key, bucket)``, and
-    whether a bucket's first row starts a run, plus the runs of earlier buckets, from
-    the per-bucket summary (first and last time, starts inside).
-    """
-    rows = _keyed(df, key, us, bucket_us)
-    w = Window.partitionBy(*_KEY).orderBy(us, tie)
-    rows = rows.withColumn("_sq_g", F.col(us) - F.lag(us, 1).over(w))
-    rows = rows.withColumn("_sq_in", F.sum((F.col("_sq_g") >= gap_us).cast("int"))
-                           .over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    buckets = rows.groupBy(*_KEY).agg(F.min(us).alias("_sq_lo"), F.max(us).alias("_sq_hi"),
-                                      F.coalesce(F.max("_sq_in"), F.lit(0)).alias("_sq_tin"))
-    wb = Window.partitionBy(_U, _NU).orderBy(_B)
-    prev_hi = F.lag("_sq_hi", 1).over(wb)
-    buckets = buckets.withColumn("_sq_first", F.when(prev_hi.isNull() | (F.col("_sq_lo") - prev_hi >= gap_us), 1)
-                                 .otherwise(0))
-    buckets = buckets.withColumn("_sq_cstart", F.coalesce(
-        F.sum(F.col("_sq_first") + F.col("_sq_tin")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    buckets = buckets.select(*_KEY, "_sq_first", "_sq_cstart")
-    j = rows.join(buckets, list(_KEY), "inner")
-    j = j.withColumn(name, (F.col("_sq_cstart") + F.col("_sq_first") + F.coalesce(F.col("_sq_in"), F.lit(0)))
-                     .cast("long"))
-    return j.drop(*[c for c in j.columns if c.startswith("_sq_")])
