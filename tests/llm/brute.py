@@ -69,6 +69,33 @@ def token_scores(docs):
              sum(math.log10((seen[w] + 1) / (n + len(seen) + 1)) for w in words[i])) for i, (d, _) in enumerate(docs)]
 
 
+def automaton_scores(docs, learn, order, strength):
+    """Text probabilities by building a backoff automaton of the texts in ``learn`` and following its arcs."""
+    texts = {d: [*WORD.findall(lower(t or "")), None] for d, t in docs}
+    counts = Counter(tuple(t[i:i + n]) for d, t in texts.items() if d in learn for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    single = [c for g, c in counts.items() if len(g) == 1]
+
+    def share(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / (sum(single) + len(single) + 1)
+        return (counts[gram] + strength * share(gram[1:])) / (counts[gram[:-1]] + strength)
+
+    arcs = {g: math.log10(share(g)) for g in counts}
+    failure = {g: math.log10(strength / (c + strength)) for g, c in counts.items() if len(g) < order}
+    out = {}
+    for d, words in texts.items():
+        state, total = (), 0.0
+        for w in words:
+            while state and (*state, w) not in arcs:
+                total, state = total + failure[state], state[1:]
+            total += arcs.get((*state, w), math.log10(share((w,))))
+            state = (*state, w)[-(order - 1):]
+            while state and state not in failure:
+                state = state[1:]
+        out[d] = total
+    return out
+
+
 def archived(pages):
     largest = {}
     for page, html in pages:

@@ -128,6 +128,18 @@ def test_token_probabilities(odd_frame, odd_docs):
         assert rows(out) == Counter((*r[:5], round(r[5], 4)) for r in brute.token_scores(odd_docs))
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_are_those_of_a_backoff_automaton(spark, order):
+    random.seed(order)
+    docs = [(i, " ".join(random.choices("a b c d e F G".split(), k=random.randrange(30)))) for i in range(60)] + [
+        (60, None), (61, ""), (62, "new words only"), (63, "a b new c d e"), (64, "a b c " * 500)]
+    learn = {d for d, _ in docs if d % 3}
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for batch_bytes in (1 << 30, 500):
+        scored = language_model.score_texts(frame, F.col("doc_id") % 3 != 0, order=order, batch_bytes=batch_bytes)
+        assert {r["doc_id"]: r["score"] for r in scored.collect()} == pytest.approx(brute.automaton_scores(docs, learn, order, 20.0))
+
+
 def test_longer_ngrams_raise_the_score_of_seen_phrases(spark):
     docs = [(i, f"red balloon {i} blue kite {i}") for i in range(50)] + [(100, "red balloon"), (101, "red kite")]
     score = {r["doc_id"]: r for r in language_model.score_texts(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") < 100).collect()}

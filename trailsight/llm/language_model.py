@@ -1,11 +1,10 @@
-"""Score texts with an n-gram model kept as a weighted backoff automaton.
+"""Score texts with a smoothed n-gram model that falls back to shorter contexts.
 
-A state stands for the words just read. It has an arc for every word that followed them in training, with a smoothed
-probability, and a failure arc to the state of one word less, whose weight pays for all words that never followed. A text
-is read once from left to right, adding up the logarithms of the arcs taken.
+The scores are those of a weighted backoff automaton: a state for the words just read, an arc for every word that followed
+them in training, and a failure arc to the state of one word less, whose weight pays for all words that never followed.
 
-The automaton of a large corpus fits no single machine. Each batch of documents therefore fetches the counts of just the
-n-grams in its own texts, which are all the states and arcs that reading them can touch.
+The automaton of a large corpus fits no single machine, so no table of states is built. Each batch of documents fetches the
+counts of just the n-grams in its own texts, and works out from them the weight of the arcs taken at each word.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 from trailsight.llm.exchange import BATCH_BYTES, deal_batches, pack_integers, range_bounds, unpack_integers
 from trailsight.llm.textbytes import LOWER, NOT_SPACE, SpanHashes, mix, pieces, words
 
+#: Bits of a longer n-gram's hash that are used. Fewer bits move fewer bytes; of 10 billion n-grams, one in 7 million shares its count.
+_LONGER = np.uint64(2**64 - 2**8)
 #: The token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -43,7 +44,16 @@ def _ngrams(tokens: np.ndarray, counts: np.ndarray, order: int) -> list[np.ndarr
         longer[1:] = mix(out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:])
         longer[place < n - 1] = 0
         out.append(longer)
-    return out
+    return [tokens, *(grams & _LONGER for grams in out[1:])]
+
+
+def _pack_sorted(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the steps between them, which are smaller numbers."""
+    return pack_integers(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack_integers(data).view(np.uint64), dtype=np.uint64)
 
 
 def _ask(order: int, ranges: int):
@@ -60,7 +70,7 @@ def _ask(order: int, ranges: int):
             # every range is asked about single tokens, as its answer also says how many it has
             for part in range(ranges) if n == 1 else np.flatnonzero(np.diff(bounds)).tolist():
                 at = slice(bounds[part], bounds[part + 1])
-                for name, value in zip(rows, (key[0].as_py(), part, n, asked[at].tobytes(), pack_integers(own[at]))):
+                for name, value in zip(rows, (key[0].as_py(), part, n, _pack_sorted(asked[at]), pack_integers(own[at]))):
                     rows[name].append(value)
         return pa.table(rows, schema=pa.schema([("batch", pa.int32()), ("part", pa.int32()), ("n", pa.int32()),
                                                 ("hashes", pa.binary()), ("counts", pa.binary())]))
@@ -69,7 +79,7 @@ def _ask(order: int, ranges: int):
 
 def _answer(key, table):
     """Total counts for every message of a range, and its numbers of tokens and of distinct tokens."""
-    asked = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
+    asked = [_unpack_sorted(x) for x in table["hashes"].to_pylist()]
     known, which = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.concatenate([unpack_integers(x) for x in table["counts"].to_pylist()])
     totals = np.bincount(which, counts, len(known)).astype(np.int64)
@@ -106,7 +116,7 @@ def _read_texts(order: int, strength: float):
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", order: int = 2,
+def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", order: int = 3,
                 strength: float = 20.0, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The log10 probability of every text under a model of the texts for which ``learn`` holds.
 
