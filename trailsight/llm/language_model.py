@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +48,25 @@ def _ngrams(tokens: np.ndarray, counts: np.ndarray, order: int) -> list[np.ndarr
     return [tokens, *(grams & _LONGER for grams in out[1:])]
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed integers. Bytes of equal significance form a block, as small counts and random bits need different codes."""
+    packed, out = memoryview(pack_integers(values)), zstandard.ZstdCompressor(level=1).compressobj()
+    n = max(len(values), 1)
+    return b"".join(x for i in range(0, len(packed), n) for x in (
+        out.compress(packed[i:i + n]), out.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))) + out.flush()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return unpack_integers(zstandard.ZstdDecompressor().decompressobj().decompress(data))
+
+
 def _pack_sorted(hashes: np.ndarray) -> bytes:
     """Sorted hashes as the steps between them, which are smaller numbers."""
-    return pack_integers(np.diff(hashes, prepend=np.uint64(0)))
+    return _pack(np.diff(hashes, prepend=np.uint64(0)))
 
 
 def _unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack_integers(data).view(np.uint64), dtype=np.uint64)
+    return np.cumsum(_unpack(data).view(np.uint64), dtype=np.uint64)
 
 
 def _ask(order: int, ranges: int):
@@ -70,7 +83,7 @@ def _ask(order: int, ranges: int):
             # every range is asked about single tokens, as its answer also says how many it has
             for part in range(ranges) if n == 1 else np.flatnonzero(np.diff(bounds)).tolist():
                 at = slice(bounds[part], bounds[part + 1])
-                for name, value in zip(rows, (key[0].as_py(), part, n, _pack_sorted(asked[at]), pack_integers(own[at]))):
+                for name, value in zip(rows, (key[0].as_py(), part, n, _pack_sorted(asked[at]), _pack(own[at]))):
                     rows[name].append(value)
         return pa.table(rows, schema=pa.schema([("batch", pa.int32()), ("part", pa.int32()), ("n", pa.int32()),
                                                 ("hashes", pa.binary()), ("counts", pa.binary())]))
@@ -81,12 +94,12 @@ def _answer(key, table):
     """Total counts for every message of a range, and its numbers of tokens and of distinct tokens."""
     asked = [_unpack_sorted(x) for x in table["hashes"].to_pylist()]
     known, which = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([unpack_integers(x) for x in table["counts"].to_pylist()])
+    counts = np.concatenate([_unpack(x) for x in table["counts"].to_pylist()])
     totals = np.bincount(which, counts, len(known)).astype(np.int64)
     answers = np.split(totals[which], np.cumsum([len(x) for x in asked])[:-1])
     n = len(asked)
     return pa.table({"batch": table["batch"], "part": table["part"], "n": table["n"],
-                     "totals": pa.array([pack_integers(a) for a in answers], pa.binary()),
+                     "totals": pa.array([_pack(a) for a in answers], pa.binary()),
                      "tokens": pa.array([int(totals.sum())] * n, pa.int64()), "types": pa.array([int((totals > 0).sum())] * n, pa.int64())})
 
 
@@ -98,7 +111,7 @@ def _read_texts(order: int, strength: float):
         begins = np.cumsum(counts) - counts
         shares, before, base, known = None, None, None, None
         for n, grams in enumerate(_ngrams(tokens, counts, order), 1):
-            totals = np.concatenate([np.zeros(0, np.int64), *map(unpack_integers, answers.filter(pc.equal(answers["n"], n))["totals"].to_pylist())])
+            totals = np.concatenate([np.zeros(0, np.int64), *map(_unpack, answers.filter(pc.equal(answers["n"], n))["totals"].to_pylist())])
             present = np.flatnonzero(grams)
             seen = np.zeros(len(grams))
             seen[present] = totals[np.unique(grams[present], return_inverse=True)[1]]
