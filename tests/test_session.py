@@ -11,5 +11,5 @@ def test_joined_shuffle_partitions_stay_small(spark):
     # without this, small shuffles are spread over all cores and the size does not show
     own.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
     apply_engine_conf(own)
-    rows = own.range(1_000_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))  # over 40 MB compressed
-    assert rows.groupBy("id").agg(F.max("text")).rdd.getNumPartitions() >= 3
+    rows = own.range(500_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))  # between 32 and 64 MB
+    assert rows.groupBy("text").agg(F.max("id")).rdd.getNumPartitions() >= 3
