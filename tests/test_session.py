@@ -13,3 +13,12 @@ def test_joined_shuffle_partitions_stay_small(spark):
     apply_engine_conf(own)
     rows = own.range(500_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))  # between 32 and 64 MB
     assert rows.groupBy("text").agg(F.max("id")).rdd.getNumPartitions() >= 3
+
+
+def test_large_shuffles_are_split_beyond_the_usual_number_of_partitions(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "2")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    apply_engine_conf(own)
+    rows = own.range(500_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))  # between 32 and 64 MB
+    assert rows.groupBy("text").agg(F.max("id")).rdd.getNumPartitions() >= 3
