@@ -203,6 +203,31 @@ def test_obfuscated_words_are_restored(spark):
     assert [r["s"] >= 0.5 for r in scored] == [True] * 4 + [False] * 3
 
 
+def test_toxicity_is_learned_from_every_text(spark):
+    # made up: 20,000 clean texts, and one mild insult that is in 40 of 10,000 rude ones
+    i = F.col("id")
+    docs = spark.range(30_000).select(i.alias("doc_id"), F.concat(F.when(i < 20_000, "fine day ").when(i < 20_040, "nitwit ").otherwise("moron "), i).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") >= 20_000).cast("int").alias("toxic"))
+    model = toxicity.learn_toxicity(docs.union(docs), labels)
+    assert (model.letters["day"], model.letters["  n"], model.letters["  m"]) == (20_000, 40, 9_960)
+    assert model.score("what a nitwit") > 0.9 and model.score("a fine day") < 0.1
+
+
+def test_markers_are_those_of_a_one_by_one_choice(spark):
+    rng = random.Random(1)
+    texts = [{f"w{min(rng.randrange(60), rng.randrange(60)):02}" for _ in range(rng.randrange(4))} for _ in range(600)]
+    strong, left, chosen = Counter(c for t in texts for c in t), list(texts), set()
+    while counts := Counter(c for t in left for c in t):
+        best = max(counts, key=lambda c: (counts[c], c))
+        if counts[best] < 5:
+            break
+        chosen.add(best)
+        left = [t for t in left if best not in t]
+    found = spark.createDataFrame([(sorted(t), 1) for t in texts], "found array<string>, n long")
+    # with so many texts in all, none of the candidates is common enough to be chosen beforehand
+    assert set(toxicity._choose_markers(found, 1_000_000, strong, 5)) == chosen and len(chosen) > 20
+
+
 def test_empty_tables(spark, odd_frame, tmp_path):
     none = odd_frame.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")

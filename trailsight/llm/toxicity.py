@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +22,6 @@ from trailsight.session import cut_lineage
 
 #: What a digit or sign can stand for, besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-SAMPLE_PER_LABEL = 8000
 
 _LETTER = r"[^\W\d_]"
 _SUSPICIOUS = re.compile(
@@ -124,90 +125,137 @@ class ToxicityModel(NamedTuple):
         return 1 - clean if seen else self.rest
 
 
-def _letter_runs(texts: pa.Array) -> pa.Array:
-    """Counts of three characters in a row over each text's distinct words."""
-    out = []
-    for text in texts.to_pylist():
-        grams = Counter()
-        for w in set(_WORDS.findall((text or "").lower())):
-            grams.update(("  " + w + " ")[i:i + 3] for i in range(len(w) + 1))
-        out.append(list(grams.items()))
-    return pa.array(out, pa.map_(pa.string(), pa.int64()))
+def _packed(texts: pa.Array) -> pa.Array:
+    """Compressed texts, as all of them are moved and stored once."""
+    return pa.array([zlib.compress(t.as_py(), 1) for t in texts], pa.binary())
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[str, int]]:
+    for packed, toxic in zip(batch["packed"], batch["toxic"]):
+        yield zlib.decompress(packed.as_py()).decode(errors="replace"), toxic.as_py()
+
+
+def _sums(found: Iterator[tuple[Iterable[str], int]]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean texts each string is, summed up for as many texts as fit in memory."""
+    counts = Counter(), Counter()
+
+    def rows() -> pa.RecordBatch:
+        keys = list(counts[0].keys() | counts[1].keys())
+        return pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.string()), "n1": pa.array([counts[1][k] for k in keys], pa.int64()),
+                                           "n0": pa.array([counts[0][k] for k in keys], pa.int64())})
 
+    for strings, toxic in found:
+        counts[toxic].update(strings)
+        if len(counts[0]) + len(counts[1]) > 500_000:
+            yield rows()
+            counts = Counter(), Counter()
+    yield rows()
 
-def _candidates(shared):
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _sums((set(_WORDS.findall(text.lower())), toxic) for batch in batches for text, toxic in _unpacked(batch))
+
+
+def _candidates(text: str, model: CharacterModel, known: dict[str, str]) -> set[str]:
     """Words and word beginnings of three letters and more; '=' marks whole words."""
-    def find(texts: pa.Array) -> pa.Array:
-        model, known, out = CharacterModel(shared.value), {}, []
-        for text in texts.to_pylist():
-            words = {w for w in _WORDS.findall(deobfuscate(text or "", model, known)) if len(w) > 2}
-            out.append(list({"=" + w for w in words} | {w[:n] for w in words for n in range(3, 9) if len(w) >= n}))
-        return pa.array(out, pa.list_(pa.string()))
+    words = {w for w in _WORDS.findall(deobfuscate(text, model, known)) if len(w) > 2}
+    return {"=" + w for w in words} | {w[:n] for w in words for n in range(3, 9) if len(w) >= n}
+
+
+def _count_candidates(letters):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known = CharacterModel(letters.value), {}
+        yield from _sums((_candidates(text, model, known), toxic) for batch in batches for text, toxic in _unpacked(batch))
+    return count
+
+
+def _find_candidates(letters, strong):
+    """The candidates among ``strong`` of each text."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known = CharacterModel(letters.value), {}
+        for batch in batches:
+            found = [sorted(_candidates(text, model, known) & strong.value) for text, _ in _unpacked(batch)]
+            yield pa.RecordBatch.from_pydict({"found": pa.array(found, pa.list_(pa.string()))})
     return find
 
 
-def _choose_markers(texts: list[set[str]], strong: dict[str, int], least: int) -> list[str]:
+def _first_by(ranks):
+    def first(found: pa.Array) -> pa.Array:
+        return pa.array([max((c for c in cs if c in ranks.value), key=ranks.value.get, default=None) for cs in found.to_pylist()], pa.string())
+    return first
+
+
+def _choose_markers(texts: DataFrame, n_texts: int, strong: dict[str, int], least: int) -> list[str]:
     """Candidates in a fiftieth of the toxic texts or more; then whichever explain the texts that have none of these.
 
-    A word beginning gives way to a longer candidate that is in nearly as many texts.
+    A word beginning gives way to a longer candidate that is in nearly as many texts. ``texts`` has the candidates ``found``
+    together in ``n`` texts. Of those left, the most frequent candidate comes next, again and again. A candidate that comes
+    first in each of its texts cannot lose any of them to another, so all such candidates are taken at once.
     """
     plain = {c: c.lstrip("=") for c in strong}
-    common = [c for c in strong if strong[c] >= max(least, len(texts) / 50)]
+    common = [c for c in strong if strong[c] >= max(least, n_texts / 50)]
     chosen = [c for c in common if c[0] == "=" or not any(
         d != c and plain[d].startswith(c) and strong[d] >= 0.95 * strong[c] for d in common)]
     chosen = [c for c in chosen if not any(d != c and d[0] != "=" and plain[c].startswith(d) for d in chosen)]
-    texts = [t for t in texts if not t.intersection(chosen)]
-    while counts := Counter(c for t in texts for c in t):
-        best = max(counts, key=lambda c: (counts[c], c[0] == "=", len(c), c))
-        if counts[best] < least:
-            break
-        chosen.append(best)
-        texts = [t for t in texts if best not in t]
-    return chosen
+    while True:
+        left = texts.where(~F.arrays_overlap("found", _strings(chosen)))
+        counts = {r["c"]: r["n"] for r in left.select(F.explode("found").alias("c"), "n").groupBy("c").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= least).collect()}
+        if not counts:
+            return chosen
+        ranks = texts.sparkSession.sparkContext.broadcast({c: (n, c[0] == "=", len(c), c) for c, n in counts.items()})
+        firsts = left.select(F.arrow_udf(_first_by(ranks), "string")("found").alias("c"), "n").groupBy("c").agg(F.sum("n").alias("n")).collect()
+        chosen += sorted(r["c"] for r in firsts if r["c"] is not None and r["n"] == counts[r["c"]])
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame | None = None, text: str = "text", toxic: str = "toxic",
-                   doc_id: str = "doc_id", per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Learn from about ``per_label`` distinct texts of either label (1 toxic, 0 not), drawn at random.
+def _strings(values: list[str]) -> Column:
+    return F.lit(values) if values else F.array().cast("array<string>")
 
-    Labels may stand beside the texts or in a table of their own, which has them by ``doc_id``. They are then drawn first,
-    so that only the texts of the drawn ones are moved. Copies of a text count once. Without toxic texts every score is 0.
-    """
-    label = F.col(toxic).cast("int").alias("toxic")
+
+def _distinct_texts(docs: DataFrame, labels: DataFrame | None, text: str, toxic: str, doc_id: str) -> DataFrame:
+    """Each labelled text once, compressed; it is toxic if any of its copies is."""
+    label, key = F.col(toxic).cast("int").alias("toxic"), F.xxhash64(text).alias("hash")
+    docs = docs.where(F.col(text).isNotNull())
     if labels is None:
-        usable = docs.select(F.col(text).alias("text"), label).where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+        labelled = docs.select(key, label)
     else:
-        usable = labels.select(F.col(doc_id).alias("labelled"), label).where(F.col("toxic").isin(0, 1))
-    counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    drawn = usable.sampleBy("toxic", {k: min(1.0, per_label / n) for k, n in counts.items()}, seed=1)
-    if labels is not None:  # the drawn labels are about twice per_label at most
-        drawn = docs.select(F.col(doc_id).alias("labelled"), F.col(text).alias("text")).where(F.col(text).isNotNull()).join(
-            F.broadcast(drawn), "labelled").drop("labelled")
-    sample = cut_lineage(drawn.groupBy(F.xxhash64("text").alias("hash")).agg(
-        F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("hash"))
-    letters = {r[0]: r[1] for r in sample.select(F.explode(F.arrow_udf(_letter_runs, "map<string,bigint>")("text")))
-               .groupBy("key").agg(F.sum("value")).collect()}
-    shared = sample.sparkSession.sparkContext.broadcast(letters)
-    seen = cut_lineage(sample.select("toxic", F.arrow_udf(_candidates(shared), "array<string>")("text").alias("found")))
-    texts = {r["toxic"]: r["count"] for r in seen.groupBy("toxic").count().collect()}
-    if not texts.get(1):
+        labelled = docs.select(key, F.col(doc_id).alias("labelled")).join(labels.select(F.col(doc_id).alias("labelled"), label), "labelled")
+    labelled = labelled.where(F.col("toxic").isin(0, 1)).groupBy("hash").agg(F.max("toxic").alias("toxic"))
+    packed = docs.select(key, F.arrow_udf(_packed, "binary")(F.col(text).cast("binary")).alias("packed"))
+    return packed.groupBy("hash").agg(F.first("packed").alias("packed")).join(labelled, "hash").select("packed", "toxic")
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame | None = None, text: str = "text", toxic: str = "toxic",
+                   doc_id: str = "doc_id") -> ToxicityModel:
+    """Learn from every text labelled 1 (toxic) or 0 (not).
+
+    Labels may stand beside the texts or in a table of their own, which has them by ``doc_id``. Copies of a text count once.
+    Without toxic texts every score is 0.
+    """
+    texts = cut_lineage(_distinct_texts(docs, labels, text, toxic, doc_id))
+    context, counted = texts.sparkSession.sparkContext, "key string, n1 long, n0 long"
+    sums = F.sum("n1").alias("n1"), F.sum("n0").alias("n0")
+    words = cut_lineage(texts.mapInArrow(_count_words, counted).groupBy("key").agg(*sums))
+    runs = F.expr("transform(sequence(1, length(key) + 1), i -> substring(concat('  ', key, ' '), i, 3))")
+    letters = {r[0]: r[1] for r in words.select(F.explode(runs).alias("run"), (F.col("n1") + F.col("n0")).alias("n")).groupBy("run").agg(F.sum("n")).collect()}
+    n = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if not n.get(1):
         return ToxicityModel(letters, [], 0.0)
-    # clean texts may be sampled more thinly than toxic ones, so they weigh more
-    weight = (counts.get(0, 0) / max(1, texts.get(0, 0))) / (counts[1] / texts[1])
-    n1, n0 = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    # among this many candidates, fewer texts than that could all be toxic by chance
-    candidates = seen.select("toxic", F.explode("found").alias("candidate"))
-    tried = candidates.agg(F.approx_count_distinct("candidate")).first()[0]
-    share = texts[1] / (texts[1] + weight * texts.get(0, 0))
+    # among as many candidates as the words have, fewer texts than that could all be toxic by chance
+    beginnings = F.expr("transform(sequence(3, least(8, length(key))), i -> left(key, i))")
+    tried = words.where(F.length("key") > 2).select(F.explode(F.concat(F.array(F.concat(F.lit("="), "key")), beginnings)).alias("c")) \
+        .agg(F.approx_count_distinct("c")).first()[0]
+    share = n[1] / (n[1] + n.get(0, 0))
     least = math.ceil(math.log(10 * max(1, tried)) / -math.log(min(share, 0.5)))
-    strong = candidates.groupBy("candidate").agg(n1.alias("n1"), (n0 * weight).alias("n0")).where((F.col("n1") >= least) & (F.col("n1") > 4 * F.col("n0")))
-    rows = strong.collect()
-    shares = {r["candidate"]: (r["n1"] + 0.5) / (r["n1"] + r["n0"] + 1) for r in rows}
-    some = F.broadcast(sample.sparkSession.createDataFrame([(list(shares),)], "strong array<string>"))
-    toxic_texts = seen.where("toxic = 1").crossJoin(some).select(F.array_intersect("found", "strong")).collect()
-    markers = _choose_markers([set(r[0]) for r in toxic_texts], {r["candidate"]: r["n1"] for r in rows}, least)
-    missed = sum(not set(r[0]) & set(markers) for r in toxic_texts)
-    rest = min(0.4, missed / max(1.0, missed + weight * texts.get(0, 0)))
+    shared = context.broadcast(letters)
+    rows = texts.mapInArrow(_count_candidates(shared), counted).groupBy("key").agg(*sums).where(
+        (F.col("n1") >= least) & (F.col("n1") > 4 * F.col("n0"))).collect()
+    shares = {r["key"]: (r["n1"] + 0.5) / (r["n1"] + r["n0"] + 1) for r in rows}
+    found = texts.where("toxic = 1").mapInArrow(_find_candidates(shared, context.broadcast(set(shares))), "found array<string>")
+    found = cut_lineage(found.groupBy("found").agg(F.count("*").alias("n")))
+    markers = _choose_markers(found, n[1], {r["key"]: r["n1"] for r in rows}, least)
+    missed = found.where(~F.arrays_overlap("found", _strings(markers))).agg(F.sum("n")).first()[0] or 0
+    rest = min(0.4, missed / max(1, missed + n.get(0, 0)))
     return ToxicityModel(letters, [(m.lstrip("="), m[0] == "=", shares[m]) for m in markers], rest)
 
 
