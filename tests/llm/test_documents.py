@@ -6,6 +6,7 @@ from collections import Counter
 
 import brute
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -67,6 +68,17 @@ def test_near_duplicates_behind_look_alikes_are_found(spark):
     assert rows(groups) == Counter(brute.near_duplicates(docs))
 
 
+def test_look_alikes_that_meet_several_times_are_compared_once():
+    marks = np.random.default_rng(1).integers(0, 256, (3, near_duplicates.VALUES)).astype(np.uint8)
+    near = marks[0].copy()
+    near[:18] += 1  # three quarters are left
+    signature = {1: marks[0], 2: near, 3: marks[1], 4: marks[2]}
+    cells = [(10, 1), (10, 2), (10, 3), (20, 1), (20, 2), (20, 4), (30, 3), (30, 4)]
+    batch = pa.RecordBatch.from_pylist([{"doc": d, "label": d, "marks": signature[d].tobytes(), "cell": c} for c, d in cells])
+    met = [(r["doc"], r["label"], r["cell"]) for out in near_duplicates._alike_in_cells(75)([batch]) for r in out.to_pylist()]
+    assert sorted(d for d, _, _ in met) == [1, 1, 2, 2] and len({c for _, _, c in met}) == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(None, text), (4, text), (3, text), (3, text), (3, "another text"), (None, "third"), (None, "third")], "doc_id long, text string")

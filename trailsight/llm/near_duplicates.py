@@ -148,6 +148,42 @@ def _whole_cells(batches):
         yield pa.Table.from_batches(waiting)
 
 
+def _partners(cell: np.ndarray, label: np.ndarray):
+    """For each row the rows after it in its cell that are in other groups: row, begin and end. Rows are sorted by cell and group."""
+    ends = np.searchsorted(cell, cell, "right")
+    change = np.flatnonzero(np.append((cell[1:] != cell[:-1]) | (label[1:] != label[:-1]), True)) + 1
+    begins = change[np.searchsorted(change, np.arange(len(cell)), "right")]
+    return ((row, begins[row], ends[row]) for row in np.flatnonzero(begins < ends))
+
+
+def _alike_in_cells(percent: int):
+    """New, smaller cells: rows of a cell whose signatures resemble each other across groups, as those of linked documents do.
+
+    The bound lies seven standard deviations below what ``percent`` percent lead to, so a link is missed once in billions. A new
+    cell is named after the documents in it: those that meet in several orders are in one cell, and need comparing only once.
+    """
+    part = percent / 100
+    least = VALUES * part - 7 * (VALUES * part * (1 - part)) ** 0.5
+
+    def run(batches):
+        for table in _whole_cells(batches):
+            cell, label, doc = (table[c].to_numpy() for c in ("cell", "label", "doc"))
+            marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, VALUES)
+            first, part, near = np.searchsorted(cell, cell), np.arange(len(doc)), np.zeros(len(doc), bool)
+            for row, begin, end in _partners(cell, label):
+                alike = begin + np.flatnonzero(np.count_nonzero(marks[begin:end] == marks[row], axis=1) >= least)
+                near[alike] = True
+                near[row] |= len(alike) > 0
+                if (part[alike] != part[row]).any():
+                    whole = part[first[row]:end]
+                    whole[np.isin(whole, part[alike])] = part[row]
+            member = np.unique(part[near], return_inverse=True)[1]
+            names = np.zeros(len(doc), np.uint64)
+            np.add.at(names, member, mix(doc[near].astype(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[near]), pa.array(label[near]), pa.array(names[member].astype(np.int64))], names=["doc", "label", "cell"])
+    return run
+
+
 def _links_in_cells(percent: int):
     """Links that join the groups of each cell; a pair whose groups are joined already is left out."""
     def run(batches):
@@ -159,12 +195,7 @@ def _links_in_cells(percent: int):
             known, shingles = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
             marked, found = np.zeros(len(known), np.int64), []
             group = np.unique(label, return_inverse=True)[1]
-            ends = np.searchsorted(cell, cell, "right")
-            change = np.flatnonzero(np.append((cell[1:] != cell[:-1]) | (label[1:] != label[:-1]), True)) + 1
-            # rows are sorted by cell and group: partners stand between the end of the row's group and the end of its cell
-            for row, (begin, end) in enumerate(zip(change[np.searchsorted(change, np.arange(len(doc)), "right")], ends)):
-                if begin == end:
-                    continue
+            for row, begin, end in _partners(cell, label):
                 own = shingles[bounds[row]:bounds[row + 1]]
                 marked[own] = 1
                 common = np.add.reduceat(marked[shingles[bounds[begin]:bounds[end]]], bounds[begin:end] - bounds[begin])
@@ -234,14 +265,17 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame
 def _remaining_links(labelled: DataFrame, docs: DataFrame, percent: int, parts: int) -> tuple[DataFrame, int]:
     """Links between all documents that share a front in some order and are in different groups, and their number.
 
-    The rows of a front are dealt out in chunks and every two chunks meet in a cell, so no task has to hold a large front.
+    The rows of a front are dealt out in chunks and every two chunks meet in a cell, so no task has to hold a large front. They
+    meet with their short signatures first: only rows that resemble another group's go on to be compared on their shingle sets.
     """
-    rows = labelled.select("doc", "label", F.xxhash64("tree", F.substring("key", 1, 4 * FRONT)).alias("front"))
+    rows = labelled.select("doc", "label", "marks", F.xxhash64("tree", F.substring("key", 1, 4 * FRONT)).alias("front"))
     mixed = cut_lineage(rows.groupBy("front").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"), F.min("label").alias("least"), F.max("label").alias("most"))
                         .where("least < most").select("front", "chunks"))
     rows = cut_lineage(rows.join(broadcast_if_small(mixed), "front").withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks")).select(
-        "doc", "label", "front", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")))
-    cells = rows.select("doc", "label", F.xxhash64("front", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
+        "doc", "label", "marks", "front", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")))
+    cells = rows.select("doc", "label", "marks", F.xxhash64("front", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
+    cells = cut_lineage(cells.repartition(parts, "cell").sortWithinPartitions("cell", "label").mapInArrow(
+        _alike_in_cells(percent), "doc long, label long, cell long").distinct())
     wanted = cut_lineage(cells.select("doc").distinct())
     sets = cut_lineage(docs.join(broadcast_if_small(wanted), "doc", "left_semi").mapInArrow(_full_sets, "doc long, shingles binary").where(
         F.length("shingles") > 0).distinct())
