@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from trailsight.llm import (decontaminate, language, language_model, line_dedup, near_duplicates, packing, quality, queries,
                             repeats, toxicity, warc)
 from trailsight.llm.columns import id_remainder
+from trailsight.llm.exchange import range_bounds
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -97,6 +98,13 @@ def test_repeated_passages(odd_frame, odd_docs):
         assert rows(out) == Counter(brute.without_repeats(odd_docs))
 
 
+def test_chosen_suffixes_fall_evenly_into_the_ranges():
+    letters = np.random.default_rng(1).integers(97, 123, 200_000, np.uint8).tobytes().decode()  # made up for the test
+    question = repeats._examine(pa.table({"doc_id": [1], "text": [letters]}), [], 50)
+    sizes = np.diff(range_bounds(question.hashes, 50))
+    assert sizes.max() < 2 * sizes.mean()
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 30, 300])
 def test_benchmark_passages(spark, odd_frame, odd_docs, block_bytes):
     quick = odd_docs[6][1]

@@ -65,7 +65,8 @@ def _stretches(number: int, piece: Piece, length: int) -> Stretches:
     new = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1])) if len(chosen) else np.zeros(0, np.int64)
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts
     doc = np.searchsorted(piece.bounds, first, "right") - 1 + piece.first
-    return Stretches(np.full(len(first), number), doc, first, last, seeds[chosen[new]],
+    # the chosen hashes are small ones; mixed again, they fall evenly into the ranges that tasks answer
+    return Stretches(np.full(len(first), number), doc, first, last, mix(seeds[chosen[new]]),
                      mix(spans.of(first, last + length) + (last - first).astype(np.uint64)))
 
 
@@ -203,7 +204,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     by_batch = dealt.groupBy("batch")
     asked = by_batch.applyInArrow(_asker(0, n, length), _MESSAGE)
     for rounds in (1, 2, 3):
-        answers = by_batch.cogroup(asked.groupBy("part").applyInArrow(_first_owner, _ANSWER).groupBy("batch"))
+        # A number of its own keeps adaptive execution from joining the ranges into tasks that grow with the corpus.
+        answers = by_batch.cogroup(asked.repartition(n, "part").groupBy("part").applyInArrow(_first_owner, _ANSWER).groupBy("batch"))
         if rounds < 3:
             asked = answers.applyInArrow(_asker(rounds, n, length), _MESSAGE)
     return answers.applyInArrow(_remover(length), "row long, n_bytes long, removed array<struct<begin:long,end:long>>, kept binary"
